@@ -100,13 +100,13 @@ def store_daily_revenue(ledger: DataFrame) -> DataFrame:
 LETTER_TITLE_SQL = (
     "CASE WHEN {x} IS NULL THEN NULL ELSE array_to_string(list_transform("
     "regexp_extract_all(regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), '(\\p{{L}}+|\\P{{L}}+)'),"
-    " t -> CASE WHEN regexp_matches(t, '^\\p{{L}}') THEN upper(t[1]) || lower(t[2:]) ELSE t END), '') END"
+    " lambda t: CASE WHEN regexp_matches(t, '^\\p{{L}}') THEN upper(t[1]) || lower(t[2:]) ELSE t END), '') END"
 )
 
 TOKEN_TITLE_SQL = (
     "CASE WHEN {x} IS NULL THEN NULL ELSE array_to_string(list_transform("
     "regexp_extract_all(regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), '([A-Za-z0-9_]\\S*|[^A-Za-z0-9_]+)'),"
-    " t -> CASE WHEN regexp_matches(t, '^[A-Za-z0-9_]') THEN upper(t[1]) || lower(t[2:]) ELSE t END), '') END"
+    " lambda t: CASE WHEN regexp_matches(t, '^[A-Za-z0-9_]') THEN upper(t[1]) || lower(t[2:]) ELSE t END), '') END"
 )
 
 TRIM_SQL = "regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"

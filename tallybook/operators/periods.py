@@ -276,13 +276,16 @@ def sliced_kpis(
     )
 
 
-def sliced_kpis_sql(start: str, end: str, brands: list[str], retailers: list[str]) -> str:
+def sliced_kpis_sql(start: str, end: str, brands: list[str] | None = None, retailers: list[str] | None = None) -> str:
     """DuckDB statement of :func:`sliced_kpis` for one slice."""
-    b = ", ".join("'" + x.strip().upper().replace("'", "''") + "'" for x in brands)
-    r = ", ".join("'" + x.strip().lower().replace("'", "''") + "'" for x in retailers)
-    lists = (
-        f"upper({TRIM_SQL.format(x='brand')}) IN ({b}) AND lower({TRIM_SQL.format(x='retailer_name')}) IN ({r})"
-    )
+    conds = ["TRUE"]
+    if brands is not None:
+        b = ", ".join("'" + x.strip().upper().replace("'", "''") + "'" for x in brands) or "NULL"
+        conds.append(f"upper({TRIM_SQL.format(x='brand')}) IN ({b})")
+    if retailers is not None:
+        r = ", ".join("'" + x.strip().lower().replace("'", "''") + "'" for x in retailers) or "NULL"
+        conds.append(f"lower({TRIM_SQL.format(x='retailer_name')}) IN ({r})")
+    lists = "COALESCE(" + " AND ".join(conds) + ", FALSE)"
     return f"""
 WITH r AS (SELECT *, {_UTC_DATE_SQL} AS sale_date FROM ledger),
 s AS (SELECT * FROM r WHERE sale_date BETWEEN DATE '{start}' AND DATE '{end}' AND {lists}),
