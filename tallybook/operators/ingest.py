@@ -152,8 +152,9 @@ def suppress_duplicates(rows: DataFrame, window_ms: int = DUPLICATE_WINDOW_MS) -
     whole key in one task: time is cut into ``window_ms`` buckets, the
     previous row comes from the same bucket or from the previous bucket's
     latest row, and the open burst is carried forward over the per-bucket
-    summary (one row per key and non-empty bucket).  The fold itself runs
-    per burst in ``applyInPandas``.
+    summary (one row per key and non-empty bucket).  Bursts shorter than
+    the window are decided with column expressions; only longer chains of
+    retries are folded, per burst, in ``applyInPandas``.
     """
     keys = KEY_COLUMNS
     b = rows.withColumn("bucket", F.floor(F.col("t_ms") / F.lit(window_ms)).cast("long"))
@@ -183,13 +184,32 @@ def suppress_duplicates(rows: DataFrame, window_ms: int = DUPLICATE_WINDOW_MS) -
             Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).drop("last_start")
+    burst_keys = [*keys, "burst_t", "burst_seq"]
+    in_burst = Window.partitionBy(*burst_keys)
     bursts = (
         starts.join(carried, [*keys, "bucket"], "left")
         .withColumn("burst", F.coalesce("start_here", "carried_start"))
         .select(*keys, F.col("burst.t_ms").alias("burst_t"), F.col("burst.seq").alias("burst_seq"),
                 "seq", "t_ms", "pre_dup")
+        .withColumn("burst_end", F.max("t_ms").over(in_burst))
+        .withColumn(
+            "first_new",
+            F.min(F.when(~F.col("pre_dup"), F.struct("t_ms", "seq"))).over(in_burst),
+        )
+    )
+    # A burst shorter than the window needs no fold: its first row not
+    # matched by a stored sale is accepted and every other row repeats it.
+    short = bursts.filter(F.col("burst_end") - F.col("burst_t") < window_ms).select(
+        "seq",
+        F.coalesce(F.col("first_new.seq") != F.col("seq"), F.lit(True)).alias("is_duplicate"),
+    )
+    long = (
+        bursts.filter(F.col("burst_end") - F.col("burst_t") >= window_ms)
+        .select(*burst_keys, "seq", "t_ms", "pre_dup")
+        .groupBy(*burst_keys)
+        .applyInPandas(_fold_burst, _FOLD_SCHEMA)
     )
-    return bursts.groupBy(*keys, "burst_t", "burst_seq").applyInPandas(_fold_burst, _FOLD_SCHEMA)
+    return short.unionByName(long)
 
 
 def _dedup_input(valid: DataFrame, pre_dup: Column | None = None) -> DataFrame:
