@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.operators import alerts, anomalies, cohorts, ingest, measures, periods, ranking
+from tallybook.operators import alerts, anomalies, brands, cohorts, ingest, measures, periods, ranking
 from tallybook.sources import requests as web
 from tallybook.sources.tables import read_table
 
@@ -119,6 +119,23 @@ def brand_share_rank(spark: SparkSession, root: str) -> DataFrame:
     return ranking.brand_share_rank(_ledger(spark, root))
 
 
+# Brand growth and scoring.
+def latest_weeks(spark: SparkSession, root: str) -> DataFrame:
+    return brands.latest_weeks(_ledger(spark, root))
+
+
+def brand_wow_growth(spark: SparkSession, root: str) -> DataFrame:
+    return brands.brand_wow_growth(_ledger(spark, root))
+
+
+def brand_scoring(spark: SparkSession, root: str) -> DataFrame:
+    return brands.brand_scoring(_ledger(spark, root))
+
+
+def top_performer_brands(spark: SparkSession, root: str) -> DataFrame:
+    return brands.top_performer_brands(_ledger(spark, root))
+
+
 # Cohorts.
 def store_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.store_cohorts(_ledger(spark, root))
