@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.operators import alerts, anomalies, brands, cohorts, ingest, measures, periods, ranking
+from tallybook.operators import alerts, anomalies, brands, cohorts, ingest, inventory, measures, periods, ranking
 from tallybook.sources import requests as web
 from tallybook.sources.tables import read_table
 
@@ -136,6 +136,23 @@ def top_performer_brands(spark: SparkSession, root: str) -> DataFrame:
     return brands.top_performer_brands(_ledger(spark, root))
 
 
+# Inventory cover.
+def inventory_depletion(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.inventory_depletion(_ledger(spark, root))
+
+
+def reorder_list(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.reorder_list(_ledger(spark, root))
+
+
+def stock_days_remaining(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.stock_days_remaining(_ledger(spark, root), read_table(spark, root, "stock_master"))
+
+
+def stock_status(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.stock_status(_ledger(spark, root), read_table(spark, root, "stock_master"))
+
+
 # Cohorts.
 def store_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.store_cohorts(_ledger(spark, root))
