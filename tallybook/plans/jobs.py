@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.operators import alerts, anomalies, brands, cohorts, ingest, inventory, measures, periods, ranking
+from tallybook.operators import (
+    alerts, anomalies, brands, cohorts, forecast, ingest, inventory, measures, periods, ranking,
+)
 from tallybook.sources import requests as web
 from tallybook.sources.tables import read_table
 
@@ -18,6 +20,8 @@ from tallybook.sources.tables import read_table
 WEEKLY_REPORT_AT = "2026-03-25 00:00:00"
 # The fiscal year 2025-26, the default slice of the sliced dashboard cards.
 SLICE_START, SLICE_END = "2025-04-01", "2026-03-31"
+# How many days past the last sale day the forecast covers.
+FORECAST_DAYS = 30
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -162,6 +166,15 @@ def cohort_revenue_matrix(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_revenue_matrix(_ledger(spark, root))
 
 
+# Forecast.
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.sales_forecast(_ledger(spark, root), days_ahead=FORECAST_DAYS)
+
+
+def forecast_next_week(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_next_week(forecast.sales_forecast(_ledger(spark, root), days_ahead=FORECAST_DAYS))
+
+
 # Anomalies.
 def store_rolling_stats(spark: SparkSession, root: str) -> DataFrame:
     return anomalies.store_rolling_stats(_ledger(spark, root))
