@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.operators import (
     alerts, anomalies, brands, cohorts, forecast, ingest, inventory, measures, periods, ranking,
 )
+import hashlib
+
+from tallybook.operators import cleanup
+from tallybook.plans import bundle
+from tallybook.sources import export, ledger_store, storage, workbook
 from tallybook.sources import requests as web
 from tallybook.sources.tables import read_table
 
@@ -256,3 +261,47 @@ def ingest_query_params(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_json_payload(spark: SparkSession, root: str) -> DataFrame:
     return web.ingest_json_payload(_requests(spark, root))
+
+
+# Stored-ledger maintenance and hand-off.
+def nightly_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleaned ledger as a new snapshot and the zero-price flags
+    beside it; return the snapshot read back."""
+    out = storage.run_folder(spark, "nightly_cleanup")
+    ledger = _ledger(spark, root)
+    cleanup.clean_ledger(ledger).write.mode("errorifexists").parquet(f"{out}/ledger")
+    alerts.zero_mrp_flags(ledger).write.mode("errorifexists").parquet(f"{out}/zero_mrp_flags")
+    return spark.read.parquet(f"{out}/ledger")
+
+
+def workbook_load(spark: SparkSession, root: str) -> DataFrame:
+    return workbook.load_workbook(read_table(spark, root, "sheet_export"))
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the ledger as text files and return them read back."""
+    folder = f"{storage.run_folder(spark, 'csv_export')}/ledger_csv"
+    export.write_ledger_csv(_ledger(spark, root), folder)
+    return export.read_ledger_csv(spark, folder)
+
+
+def ledger_store_path(spark: SparkSession, root: str) -> str:
+    """The appended-rows folder of the ledger stored under ``root``: the same
+    for every run, so reruns find the batches earlier runs wrote."""
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{storage.shared_root(spark)}/tallybook/ledger_appends/{tag}"
+
+
+def ledger_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append the accepted submissions as one batch and return the whole
+    ledger read back: base rows plus every appended batch."""
+    subs = _subs(spark, root)
+    store = ledger_store_path(spark, root)
+    accepted = ingest.ledger_rows(ingest.decide(ingest.coerce_fields(subs))).drop("seq")
+    ledger_store.append_batch(accepted, store, ledger_store.batch_id(subs))
+    return ledger_store.ledger_with_appends(spark, _ledger(spark, root), store)
+
+
+def analytics_bundle(spark: SparkSession, root: str) -> DataFrame:
+    out = storage.run_folder(spark, "analytics_bundle")
+    return bundle.run_bundle(spark, read_table(spark, root, "sheet_export"), out, forecast_days=FORECAST_DAYS)

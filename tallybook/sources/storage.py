@@ -32,3 +32,21 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder path no earlier run has used, for one run of ``job``."""
     return f"{shared_root(spark)}/tallybook/{job}/{uuid.uuid4().hex}"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run wrote itself (never call it on input paths)."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
