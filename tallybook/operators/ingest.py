@@ -301,17 +301,14 @@ def recent_duplicate_probe(subs: DataFrame, ledger: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def decide(coerced: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """Receipts for coerced submissions (the output of :func:`coerce_fields`,
-    possibly with an ``invalid_request`` message column): the coerced
-    columns plus ``status``, ``message`` and ``bill_no``.
-
-    With ``ledger``, a stored sale of the same key in the three minutes up
-    to a submission also makes it a duplicate.
-    """
+def stage(coerced: DataFrame) -> DataFrame:
+    """Coerced rows (possibly with an ``invalid_request`` message column)
+    with ``check``, the first failure, and ``stage``: 'ok' for a health
+    check, 'error' for a failure, 'valid' for a row that goes on to the
+    duplicate check."""
     if "invalid_request" not in coerced.columns:
         coerced = coerced.withColumn("invalid_request", F.lit(None).cast("string"))
-    staged = coerced.withColumn(
+    return coerced.withColumn(
         "check",
         F.when(F.col("invalid_request").isNotNull(), F.col("invalid_request"))
         .when(is_health_check(F.col("raw_retailer")), F.lit(None).cast("string"))
@@ -322,15 +319,12 @@ def decide(coerced: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
         .when(F.col("check").isNotNull(), F.lit("error"))
         .otherwise(F.lit("valid")),
     )
-    valid = staged.filter(F.col("stage") == "valid")
-    if ledger is not None:
-        matched = stored_matches(valid, ledger).select("seq", F.lit(True).alias("pre_dup"))
-        fold_in = valid.join(matched, "seq", "left").withColumn("pre_dup", F.coalesce("pre_dup", F.lit(False)))
-        fold_in = _dedup_input(fold_in, F.col("pre_dup"))
-    else:
-        fold_in = _dedup_input(valid)
-    decided = suppress_duplicates(fold_in)
-    out = staged.join(decided, "seq", "left")
+
+
+def finish(staged: DataFrame) -> DataFrame:
+    """Receipts from staged rows carrying ``is_duplicate`` (null for rows
+    that never reached the duplicate check): ``status``, ``message`` and
+    ``bill_no`` replace the staging columns."""
     status = (
         F.when(F.col("stage") == "ok", F.lit("ok"))
         .when(F.col("stage") == "error", F.lit("error"))
@@ -342,10 +336,34 @@ def decide(coerced: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
         .when(F.col("stage") == "error", F.col("check"))
         .when(F.col("is_duplicate"), F.lit(DUPLICATE_MESSAGE))
     )
-    return out.withColumn("status", status).withColumn("message", message).withColumn(
+    return staged.withColumn("status", status).withColumn("message", message).withColumn(
         "bill_no",
         F.when(F.col("status") == "success", F.concat(F.lit("B-"), F.unix_millis("received_at").cast("string"))),
-    ).drop("check", "stage", "is_duplicate", "invalid_request")
+    ).drop("check", "stage", "is_duplicate", "invalid_request", "pre_dup")
+
+
+def with_stored_matches(staged: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Add ``pre_dup``: the valid row matches a stored sale of the three
+    minutes up to it (always false without ``ledger``)."""
+    if ledger is None:
+        return staged.withColumn("pre_dup", F.lit(False))
+    valid = staged.filter(F.col("stage") == "valid")
+    matched = stored_matches(valid, ledger).select("seq", F.lit(True).alias("pre_dup"))
+    return staged.join(matched, "seq", "left").withColumn("pre_dup", F.coalesce("pre_dup", F.lit(False)))
+
+
+def decide(coerced: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """Receipts for coerced submissions (the output of :func:`coerce_fields`,
+    possibly with an ``invalid_request`` message column): the coerced
+    columns plus ``status``, ``message`` and ``bill_no``.
+
+    With ``ledger``, a stored sale of the same key in the three minutes up
+    to a submission also makes it a duplicate.
+    """
+    staged = with_stored_matches(stage(coerced), ledger)
+    valid = staged.filter(F.col("stage") == "valid")
+    decided = suppress_duplicates(_dedup_input(valid, F.col("pre_dup")))
+    return finish(staged.join(decided, "seq", "left"))
 
 
 def ingest_outcomes(subs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ they wire together live in :mod:`tallybook.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.operators import (
     alerts, anomalies, brands, cohorts, forecast, ingest, inventory, measures, periods, ranking,
@@ -18,7 +19,8 @@ from tallybook.operators import cleanup
 from tallybook.plans import bundle
 from tallybook.sources import export, ledger_store, storage, workbook
 from tallybook.sources import requests as web
-from tallybook.sources.tables import read_table
+from tallybook.sources.tables import LEDGER_SCHEMA, REQUEST_SCHEMA, SUBMISSION_SCHEMA, read_table
+from tallybook.streaming import ledger_feeds, runs, sale_intake
 
 # The instant the weekly report jobs run at: the report covers the seven
 # days before it.
@@ -285,18 +287,39 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
     return export.read_ledger_csv(spark, folder)
 
 
-def ledger_store_path(spark: SparkSession, root: str) -> str:
-    """The appended-rows folder of the ledger stored under ``root``: the same
-    for every run, so reruns find the batches earlier runs wrote."""
+def ledger_store_path(spark: SparkSession, root: str, writer: str) -> str:
+    """The folder where ``writer`` appends rows to the ledger stored under
+    ``root``: the same for every run, so reruns find the batches earlier
+    runs wrote."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return f"{storage.shared_root(spark)}/tallybook/ledger_appends/{tag}"
+    return f"{storage.shared_root(spark)}/tallybook/ledger_appends/{writer}/{tag}"
+
+
+def record_sale_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged request as the sale endpoint would, append the
+    accepted sales to the ledger store and write the price alerts.
+
+    The decided requests are written once; receipts, appended rows and
+    alerts are all read from that table, so the parse, the stored-duplicate
+    join and the fold run a single time.
+    """
+    out = storage.run_folder(spark, "record_sale_requests")
+    reqs = _requests(spark, root)
+    decided = ingest.decide(ingest.coerce_fields(web.requests_as_submissions(reqs)), _ledger(spark, root))
+    decided.write.mode("errorifexists").parquet(f"{out}/decided")
+    done = spark.read.parquet(f"{out}/decided")
+    ledger_store.append_batch(
+        ingest.ledger_rows(done).drop("seq"), ledger_store_path(spark, root, "record_sale_requests"), ledger_store.batch_id(reqs, "w")
+    )
+    ingest.price_alerts(done).write.mode("errorifexists").parquet(f"{out}/price_alerts")
+    return done.select("seq", "status", "message", "bill_no")
 
 
 def ledger_append(spark: SparkSession, root: str) -> DataFrame:
     """Append the accepted submissions as one batch and return the whole
     ledger read back: base rows plus every appended batch."""
     subs = _subs(spark, root)
-    store = ledger_store_path(spark, root)
+    store = ledger_store_path(spark, root, "ledger_append")
     accepted = ingest.ledger_rows(ingest.decide(ingest.coerce_fields(subs))).drop("seq")
     ledger_store.append_batch(accepted, store, ledger_store.batch_id(subs))
     return ledger_store.ledger_with_appends(spark, _ledger(spark, root), store)
@@ -305,3 +328,58 @@ def ledger_append(spark: SparkSession, root: str) -> DataFrame:
 def analytics_bundle(spark: SparkSession, root: str) -> DataFrame:
     out = storage.run_folder(spark, "analytics_bundle")
     return bundle.run_bundle(spark, read_table(spark, root, "sheet_export"), out, forecast_days=FORECAST_DAYS)
+
+
+# Stream jobs: each brings its stream up to date with the stored tables
+# (resuming from its checkpoint) and returns the result so far.
+def _table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def _submission_intake(spark: SparkSession, root: str) -> DataFrame:
+    folder = runs.stream_folder(spark, "sale_intake", root)
+    return sale_intake.run_intake(spark, _table_path(root, "submissions"), SUBMISSION_SCHEMA, folder)
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    decided = _submission_intake(spark, root)
+    sale_intake.write_side_outputs(
+        decided, storage.run_folder(spark, "stream_ingest"), ledger_store_path(spark, root, "stream_ingest"),
+        "stream-ingest",
+    )
+    return sale_intake.receipts(decided)
+
+
+def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    decided = _submission_intake(spark, root)
+    return decided.filter(F.col("status").isin("success", "duplicate")).select(
+        "seq", (F.col("status") == "duplicate").alias("is_duplicate")
+    )
+
+
+def stream_record_requests(spark: SparkSession, root: str) -> DataFrame:
+    folder = runs.stream_folder(spark, "request_intake", root)
+    decided = sale_intake.run_intake(
+        spark, _table_path(root, "web_requests"), REQUEST_SCHEMA, folder,
+        as_submissions=web.requests_as_submissions, ledger=_ledger(spark, root),
+    )
+    sale_intake.write_side_outputs(
+        decided, storage.run_folder(spark, "stream_record_requests"),
+        ledger_store_path(spark, root, "stream_record_requests"), "stream-requests",
+    )
+    return sale_intake.receipts(decided)
+
+
+def stream_daily_alerts(spark: SparkSession, root: str) -> DataFrame:
+    folder = runs.stream_folder(spark, "daily_alerts", root)
+    return ledger_feeds.run_daily_alerts(spark, _table_path(root, "ledger"), folder)
+
+
+def stream_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
+    folder = runs.stream_folder(spark, "weekly_summary", root)
+    return ledger_feeds.run_weekly_summary(spark, _table_path(root, "ledger"), folder)
+
+
+def stream_live_kpis(spark: SparkSession, root: str) -> DataFrame:
+    folder = runs.stream_folder(spark, "live_kpis", root)
+    return ledger_feeds.run_live_kpis(spark, _table_path(root, "ledger"), folder)

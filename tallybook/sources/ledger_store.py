@@ -24,15 +24,16 @@ BATCH_COLUMN = "batch"
 STORE_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
 
 
-def batch_id(submissions: DataFrame) -> str:
-    """A name for a batch of submissions that depends only on its ``seq`` set."""
+def batch_id(submissions: DataFrame, prefix: str = "b") -> str:
+    """A name for a batch of submissions (or requests, with another
+    ``prefix``) that depends only on its ``seq`` set."""
     row = submissions.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.min("seq"), F.lit(0)).alias("lo"),
         F.coalesce(F.max("seq"), F.lit(0)).alias("hi"),
         F.coalesce(F.bit_xor(F.xxhash64("seq")), F.lit(0)).alias("h"),
     ).first()
-    return f"b{row['lo']}-{row['hi']}-{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
+    return f"{prefix}{row['lo']}-{row['hi']}-{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 def append_batch(rows: DataFrame, store: str, batch: str) -> None:

@@ -50,3 +50,9 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this run wrote itself (never call it on input paths)."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table of part files) rather than one file."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
