@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tallybook.functions.dates import fiscal_year, iso_week, utc_date
 from tallybook.functions.numbers import leading_decimal, leading_integer_double
 from tallybook.functions.text import title_case_tokens, trim_ws
-from tallybook.sources.storage import shared_root
+from tallybook.sources.storage import materialize
 from tallybook.sources.tables import LEDGER_COLUMNS, MONEY, SUBMISSION_FIELDS
 
 TEXT_FIELDS = SUBMISSION_FIELDS[:12]
@@ -362,10 +362,9 @@ def decide(coerced: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     to a submission also makes it a duplicate.
     """
     # The staged rows feed the stored-sale match, the fold and the final
-    # join; a reliable checkpoint parses and validates them once and cuts
-    # the lineage a lost executor would otherwise replay.
-    shared_root(coerced.sparkSession)
-    staged = with_stored_matches(stage(coerced), ledger).checkpoint()
+    # join; writing them once parses and validates each row a single time
+    # and cuts the lineage a lost executor would otherwise replay.
+    staged = with_stored_matches(materialize(stage(coerced), "staged_submissions"), ledger)
     valid = staged.filter(F.col("stage") == "valid")
     decided = suppress_duplicates(_dedup_input(valid, F.col("pre_dup")))
     return finish(staged.join(decided, "seq", "left"))

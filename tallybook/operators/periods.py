@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.dates import fiscal_year, fiscal_year_start, utc_date, week_start
 from tallybook.functions.text import clean_key, trim_ws
+from tallybook.functions.scalars import attach_one_row
 from tallybook.operators.measures import (
     REVENUE,
     TRIM_SQL,
@@ -53,7 +54,7 @@ def day_on_day_revenue(ledger: DataFrame, as_of: dt.date | str | None = None) ->
     today = d == F.col("anchor_date")
     yesterday = d == F.date_sub(F.col("anchor_date"), 1)
     per = (
-        rows.crossJoin(F.broadcast(a))
+        attach_one_row(rows, a)
         .filter(today | yesterday)
         .groupBy(clean_key("store_code").alias("store_code"))
         .agg(_sum_where(today).alias("today_revenue"), _sum_where(yesterday).alias("yesterday_revenue"))
@@ -88,8 +89,7 @@ def week_on_week_revenue(ledger: DataFrame) -> DataFrame:
     this = (F.col("week") == F.col("max_week")) & (F.col("fy") == F.col("max_fy"))
     last = (F.col("week") == F.col("max_week") - 1) & (F.col("fy") == F.col("max_fy"))
     sums = (
-        ledger.select("week", "fy", "bill_val")
-        .crossJoin(F.broadcast(maxima))
+        attach_one_row(ledger.select("week", "fy", "bill_val"), maxima)
         .groupBy("max_week", "max_fy")
         .agg(_sum_where(this).alias("this_week_revenue"), _sum_where(last).alias("last_week_revenue"))
     )
@@ -127,7 +127,7 @@ def week_on_week_calendar(ledger: DataFrame) -> DataFrame:
     this = (d >= ws) & (d <= F.date_add(ws, 6))
     last = (d >= F.date_sub(ws, 7)) & (d < ws)
     per = (
-        rows.crossJoin(F.broadcast(a))
+        attach_one_row(rows, a)
         .filter(this | last)
         .groupBy(clean_key("store_code").alias("store_code"), "week_start")
         .agg(_sum_where(this).alias("this_week_revenue"), _sum_where(last).alias("last_week_revenue"))
@@ -156,8 +156,7 @@ def _to_date_sums(rows: DataFrame, anchor: DataFrame) -> DataFrame:
     mtd = (d >= F.trunc(a, "month")) & (d <= a)
     ytd = (d >= fiscal_year_start(a)) & (d <= a)
     sums = (
-        rows.select("sale_date", "bill_val")
-        .crossJoin(F.broadcast(anchor))
+        attach_one_row(rows.select("sale_date", "bill_val"), anchor)
         .filter(ytd | mtd)
         .groupBy("anchor_date")
         .agg(_sum_where(mtd).alias("mtd_revenue"), _sum_where(ytd).alias("fiscal_ytd_revenue"))
@@ -322,7 +321,7 @@ def dashboard_period_title(
         F.col("lo").isNotNull(),
         F.concat(F.lit("Showing: "), F.date_format("lo", "dd MMM"), F.lit(" – "), F.date_format("hi", "dd MMM yyyy")),
     )
-    return title.crossJoin(span).select(
+    return attach_one_row(title, span).select(
         F.concat(F.lit(name), F.lit("  |  "), F.date_format("as_of", "dd MMM yyyy")).alias("title"),
         period.alias("period"),
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,3 +56,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder (a table of part files) rather than one file."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a table in a new run folder of ``job`` and read it
+    back: later branches scan the stored rows instead of replaying the
+    lineage, and a lost executor re-reads files rather than recomputing."""
+    path = f"{run_folder(df.sparkSession, job)}/rows"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -95,7 +95,10 @@ def _subs(spark, rows):
 
 def test_receipts_of_odd_submissions(spark):
     t0 = dt.datetime(2025, 6, 1, 10, 0, 0)
-    s = lambda n: t0 + dt.timedelta(seconds=n)
+
+    def s(n):
+        return t0 + dt.timedelta(seconds=n)
+
     fields = ["Urban Loom", "BLR-0001", "solstix", "sol-ts-1", "TOPWEAR", "Kurta", "M", "Red",
               "SS25", "", "CORE", "Slim"]
     rows = [
