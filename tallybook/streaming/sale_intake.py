@@ -118,16 +118,30 @@ def run_intake(
     """
     staged_path, decided_path = f"{folder}/staged", f"{folder}/decisions"
 
+    cached: list[DataFrame] = []
+
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         subs = as_submissions(batch) if as_submissions else batch
-        return ingest.with_stored_matches(ingest.stage(ingest.coerce_fields(subs)), ledger)
+        staged = ingest.stage(ingest.coerce_fields(subs))
+        if ledger is not None:
+            # Parse the micro-batch once: the stored-sale match and the
+            # join back both read the cached rows.
+            staged = staged.persist()
+            cached.append(staged)
+        return ingest.with_stored_matches(staged, ledger)
+
+    def release() -> None:
+        while cached:
+            cached.pop().unpersist()
 
     source = runs.table_stream(spark, source_path, source_schema, max_files)
     runs.run_until_caught_up(
-        source.writeStream.foreachBatch(runs.versioned_writer(staged_path, prepare)), f"{folder}/checkpoints/stage"
+        source.writeStream.foreachBatch(runs.versioned_writer(staged_path, prepare, release)),
+        f"{folder}/checkpoints/stage",
     )
 
     staged_schema = _staged_schema(spark, prepare, source_schema)
+    release()
     staged_stream = runs.table_stream(
         spark, staged_path, T.StructType(staged_schema.fields + [T.StructField(runs.VERSION, T.LongType())])
     )
