@@ -130,9 +130,10 @@ def brand_scoring(ledger: DataFrame) -> DataFrame:
     """Revenue, units and growth each scaled over brands to 0-100, weighted
     into a composite score with tier and average-tie rank.
 
-    The composite score has one decimal in [0, 100], so at most 1001
-    distinct values exist; ranks are computed over those values and joined
-    back with a broadcast of that bounded table.
+    Scaling bounds and ranks are window aggregates over the per-brand
+    totals -- one row per brand, so the single window partition is
+    bounded by the number of brands -- computed in one pass with no
+    subquery or join back.
     """
     t = brand_week_totals(ledger).select(
         "brand", "total_revenue", "total_units",
@@ -141,33 +142,24 @@ def brand_scoring(ledger: DataFrame) -> DataFrame:
     rev, units, growth = (
         F.col("total_revenue").cast("double"), F.col("total_units").cast("double"), F.col("wow_growth_pct")
     )
-    bounds = t.select(
-        F.struct(
-            F.min(rev).alias("rev_lo"), F.max(rev).alias("rev_hi"),
-            F.min(units).alias("units_lo"), F.max(units).alias("units_hi"),
-            F.min(growth).alias("growth_lo"), F.max(growth).alias("growth_hi"),
-        )
-    ).scalar()
+    all_brands = Window.partitionBy()
+
+    def scaled(x: Column) -> Column:
+        return _scaled(x, F.min(x).over(all_brands), F.max(x).over(all_brands))
+
     composite = round_half_even(
-        _scaled(rev, bounds["rev_lo"], bounds["rev_hi"]) * REVENUE_WEIGHT
-        + _scaled(units, bounds["units_lo"], bounds["units_hi"]) * UNITS_WEIGHT
-        + _scaled(growth, bounds["growth_lo"], bounds["growth_hi"]) * GROWTH_WEIGHT,
-        1,
+        scaled(rev) * REVENUE_WEIGHT + scaled(units) * UNITS_WEIGHT + scaled(growth) * GROWTH_WEIGHT, 1
     )
     scored = t.withColumn("composite_score", composite)
-    by_score = scored.groupBy("composite_score").agg(F.count(F.lit(1)).alias("peers"))
-    higher_first = Window.orderBy(F.desc("composite_score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = by_score.select(
-        "composite_score",
-        F.floor(F.sum("peers").over(higher_first) - F.col("peers") + 1 + (F.col("peers") - 1) / 2)
-        .cast("int").alias("rank"),
-    )
+    first = F.rank().over(Window.orderBy(F.desc("composite_score")))
+    peers = F.count(F.lit(1)).over(Window.partitionBy("composite_score"))
+    ranked = scored.withColumn("rank", F.floor(first + (peers - 1) / 2).cast("int"))
     tier = (
         F.when(F.col("composite_score") <= 33, F.lit(LOW_BRAND))
         .when(F.col("composite_score") <= 66, F.lit(MID_BRAND))
         .otherwise(F.lit(TOP_BRAND))
     )
-    return scored.join(F.broadcast(ranks), "composite_score").select(
+    return ranked.select(
         "rank", "brand", "total_revenue", "total_units", "wow_growth_pct", "composite_score",
         tier.alias("tier"),
     )
