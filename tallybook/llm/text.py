@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 3 << 18
 BREAK = b"\n"
 
 SPACES = b" \t\n\v\f\r"
