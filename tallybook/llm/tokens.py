@@ -63,47 +63,54 @@ class Codec:
         self.cuts = ~joined
         self.pieces: dict[bytes, tuple[int, ...]] = {}
 
-    def split(self, text: bytes) -> list[bytes]:
-        """The text cut at its forced boundaries."""
-        data = np.frombuffer(text, np.uint8)
-        if len(data) < 2:
-            return [text] if text else []
-        left = data[:-1]
-        # A visible character ends here: ASCII, or one whose first byte rules out white space.
-        visible = (left > 0x20) & (left < 0x7F)
-        visible[1:] |= (left[1:] >= 0x80) & (left[:-1] >= 0xC3) & (left[:-1] < 0xE0)
-        visible[2:] |= (left[2:] >= 0x80) & (left[:-2] >= 0xE4) & (left[:-2] < 0xF0)
-        at = [0, *(np.flatnonzero(self.cuts[left, data[1:]] & visible) + 1).tolist(), len(text)]
-        return [text[a:b] for a, b in zip(at, at[1:])]
-
-    def _pieces(self, text: bytes) -> list[bytes]:
-        if not self.special:
-            return self.split(text)
-        parts = self.special.split(text)
-        return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.split(part))]
+    def split(self, texts: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The pieces of all texts in a row, and how many each text has."""
+        parts, of, special = [], [], []
+        for i, text in enumerate(texts):
+            own = self.special.split(text) if self.special else [text]
+            parts += own
+            of += [i] * len(own)
+            special += [n % 2 == 1 for n in range(len(own))]
+        data = np.frombuffer(joined := b"".join(parts), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        cut = np.zeros(len(data) + 1, bool)
+        if len(data) > 1:
+            left = data[:-1]
+            # A visible character ends here: ASCII, or one whose first byte rules out white space.
+            visible = (left > 0x20) & (left < 0x7F)
+            visible[1:] |= (left[1:] >= 0x80) & (left[:-1] >= 0xC3) & (left[:-1] < 0xE0)
+            visible[2:] |= (left[2:] >= 0x80) & (left[:-2] >= 0xE4) & (left[:-2] < 0xF0)
+            cut[1:-1] = self.cuts[left, data[1:]] & visible
+        for i in np.flatnonzero(special):
+            cut[ends[i - 1] : ends[i]] = False
+        cut[ends] = cut[0] = True
+        at = np.flatnonzero(cut)
+        pieces = pa.BinaryArray.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(joined)])
+        text_ends = ends[np.searchsorted(of, np.arange(len(texts)), side="right") - 1]
+        return pieces, np.diff(np.searchsorted(at, np.append(0, text_ends)))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each whole text."""
-        pieces = [self._pieces(t) for t in texts]
-        distinct = list(dict.fromkeys(chain.from_iterable(pieces)))
+        if not texts:
+            return []
+        pieces, counts = self.split(texts)
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         new = [p for p in distinct if p not in self.pieces]
         if len(self.pieces) + len(new) > CACHED_PIECES:
             self.pieces, new = {}, distinct
         encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
         self.pieces.update(zip(new, (tuple(e.ids) for e in encoded), strict=True))
-        # The distinct pieces' tokens in a row; each text picks its runs from it.
+        # The distinct pieces' tokens in a row; each piece of a text picks its run from it.
         runs = [self.pieces[p] for p in distinct]
         tokens = np.fromiter(chain.from_iterable(runs), np.int32)
         sizes = np.fromiter(map(len, runs), np.int64, len(runs))
         starts = np.cumsum(sizes) - sizes
-        number = {p: i for i, p in enumerate(distinct)}
-        out = []
-        for own in pieces:
-            at = np.fromiter(map(number.__getitem__, own), np.int64, len(own))
-            size = sizes[at]
-            ends = np.cumsum(size)
-            out.append(tokens[np.repeat(starts[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
-        return out
+        at = coded.indices.to_numpy()
+        size = sizes[at]
+        ends = np.cumsum(size)
+        ids = tokens[np.repeat(starts[at] - ends + size, size) + np.arange(size.sum())]
+        return np.split(ids, np.append(0, ends)[np.cumsum(counts)[:-1]])
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids, special tokens included."""
