@@ -88,11 +88,13 @@ class Words:
     def text_of(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def hashes(self) -> np.ndarray:
+    def hashes(self, prefix: int | None = None) -> np.ndarray:
+        """Hashes of the words, or of their first ``prefix`` bytes."""
+        end = self.end if prefix is None else np.minimum(self.end, self.start + prefix)
         power, inverse = _powers(1 << max(20, int(len(self.data)).bit_length()))
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[self.data] * power[: len(self.data)], out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * inverse[self.start])
+        return mix((sums[end] - sums[self.start]) * inverse[self.start])
 
 
 def sums_between(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
