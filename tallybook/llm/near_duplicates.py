@@ -48,9 +48,14 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     return sets
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The posted values: each coordinate's least hash, with its number."""
-    least = np.array([(shingles * seed >> np.uint64(24)).min() for seed in _SEEDS], np.uint64)
+def posted_values(sets: list[np.ndarray]) -> np.ndarray:
+    """A row for each set, none of which is empty: each coordinate's least
+    hash, mixed with the coordinate's number."""
+    if not sets:
+        return np.zeros((0, COORDINATES), np.int64)
+    starts = np.cumsum([0, *map(len, sets[:-1])])
+    shingles = np.concatenate(sets)
+    least = np.column_stack([np.minimum.reduceat(shingles * seed >> np.uint64(24), starts) for seed in _SEEDS])
     return mix(least * np.uint64(32) + np.arange(COORDINATES, dtype=np.uint64)).view(np.int64)
 
 
@@ -61,7 +66,8 @@ def signatures(docs: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(texts_of(batch))
-            posted = [signature(s) for s in sets if len(s)]
+            filled = [s for s in sets if len(s)]
+            posted = [posted_values(filled[i : i + 500]).ravel() for i in range(0, len(filled), 500)]
             ends = np.cumsum([0] + [COORDINATES * bool(len(s)) for s in sets])
             yield pa.RecordBatch.from_arrays(
                 [

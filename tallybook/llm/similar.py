@@ -54,6 +54,10 @@ def leader_pairs(postings: DataFrame) -> DataFrame:
 def _links_in(group: list[int], labels: np.ndarray, sets: list[np.ndarray], probes: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """A forest of links between members under different labels. Only members
     marked as probes are compared with all others."""
+    if len(group) == 2:
+        shared = len(np.intersect1d(*sets, assume_unique=True))
+        close = shared and 100 * shared >= percent * (len(sets[0]) + len(sets[1]) - shared)
+        return [(group[0], group[1])] if close and labels[0] != labels[1] and probes.any() else []
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     _, elements = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(sizes)))
@@ -76,17 +80,39 @@ def _links_in(group: list[int], labels: np.ndarray, sets: list[np.ndarray], prob
 
 
 def _search(clusters: DataFrame, make_sets: SetMaker, percent: int) -> DataFrame:
-    """Links (a, b) inside each (leader, block) of rows item, label, probe, text."""
+    """Links (a, b) inside each (leader, block) of rows item, label, probe,
+    first and text. Most clusters are pairs, so a task streams over many of
+    them and makes the sets of a whole batch at once."""
 
-    def links(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by([("first", "descending"), ("item", "ascending")])
-        texts = table.column("text").cast(pa.large_binary()).fill_null(b"").to_pylist()
-        items = table.column("item").to_pylist()
-        _, labels = np.unique(table.column("label").to_numpy(), return_inverse=True)
-        found = _links_in(items, labels, make_sets(texts), table.column("probe").to_numpy(zero_copy_only=False), percent)
-        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_key, held = None, []
+        found: list[tuple[int, int]] = []
 
-    return clusters.groupBy("leader", "block").applyInArrow(links, "a long, b long")
+        def close() -> None:
+            if len(held) > 1:
+                items, labels, probes, sets = zip(*held, strict=True)
+                found.extend(_links_in(list(items), np.array(labels), list(sets), np.array(probes), percent))
+            held.clear()
+
+        for batch in batches:
+            sets = make_sets(batch.column("text").cast(pa.large_binary()).fill_null(b"").to_pylist())
+            keys = zip(batch.column("leader").to_pylist(), batch.column("block").to_pylist(), strict=True)
+            for key, *row in zip(keys, *(batch.column(c).to_pylist() for c in ("item", "label", "probe")), sets, strict=True):
+                if key != held_key:
+                    close()
+                    held_key = key
+                held.append(row)
+            yield _link_batch(found)
+            found.clear()
+        close()
+        yield _link_batch(found)
+
+    ordered = clusters.repartition("leader", "block").sortWithinPartitions("leader", "block", F.desc("first"), "item")
+    return ordered.mapInArrow(links, "a long, b long")
+
+
+def _link_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
 def linked_groups(pairs: DataFrame, sizes: DataFrame, texts: DataFrame, make_sets: SetMaker, percent: int, job: str) -> DataFrame:
@@ -135,7 +161,7 @@ def _links_across(split: DataFrame, groups: DataFrame, sizes: DataFrame, texts:
         "leader", "item", "label", F.lit(False).alias("probe"), F.explode(F.sequence(F.lit(0), F.greatest("parts", F.lit(1)) - 1)).alias("part"), "block"
     )
     rows = probes.unionByName(others).join(texts, "item")
-    return _search(rows.withColumn("block", F.concat_ws("-", "block", "part")).withColumn("first", F.lit(False)), make_sets, percent)
+    return _search(rows.withColumn("block", F.xxhash64("block", "part")).withColumn("first", F.lit(False)), make_sets, percent)
 
 
 def components(links: DataFrame, job: str) -> DataFrame:
