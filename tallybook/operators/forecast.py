@@ -31,6 +31,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.sources.storage import materialize
 from tallybook.functions.numbers import round_half_even
 from tallybook.operators.measures import daily_revenue
 
@@ -67,8 +68,10 @@ def _feature_columns(day: Column, first: Column, span: Column) -> list[tuple[str
 
 def fit_forecast(series: DataFrame, days_ahead: int = 30) -> DataFrame:
     """Forecast ``series`` (``sale_date``, ``revenue``) over its own dates
-    and ``days_ahead`` further days, with 80% bounds."""
-    series = series.select("sale_date", F.col("revenue").cast("double").alias("revenue")).persist()
+    and ``days_ahead`` further days, with 80% bounds. An empty series gives
+    no rows."""
+    series = series.select("sale_date", F.col("revenue").cast("double").alias("revenue"))
+    series = materialize(series, "forecast")
     bounds = series.select(
         F.struct(
             F.min(F.unix_date("sale_date")).cast("double").alias("first"),
@@ -86,6 +89,11 @@ def fit_forecast(series: DataFrame, days_ahead: int = 30) -> DataFrame:
     train = series.select(*[c.alias(n) for n, c in feats], (F.col("revenue") / scale).alias("y"))
     train = VectorAssembler(inputCols=names, outputCol="features").transform(train).select("features", "y").persist()
     n, label_sd = train.agg(F.count(F.lit(1)), F.coalesce(F.stddev_pop("y"), F.lit(0.0))).first()
+    if not n:
+        train.unpersist()
+        return series.select(
+            "sale_date", *(F.lit(0.0).alias(c) for c in ("forecast_revenue", "lower_bound", "upper_bound")), F.lit(False).alias("is_future")
+        )
     label_sd = max(label_sd, 1e-9)
 
     def fit(noise_var: float):

@@ -68,6 +68,16 @@ def inventory_depletion(ledger: DataFrame, opening_stock: int = 100) -> DataFram
     )
 
 
+def sku_velocity(ledger: DataFrame) -> DataFrame:
+    """Average units sold per day and style over the last eight sale dates,
+    the velocity that :func:`inventory_depletion` divides the stock by."""
+    rows = dated(ledger)
+    latest = rows.select(F.max("sale_date")).scalar()
+    recent = rows.filter((F.col("sale_date") >= F.date_sub(latest, VELOCITY_DAYS)) & F.col("style_code").isNotNull())
+    units = recent.groupBy("style_code").agg(F.sum(F.coalesce("qty", F.lit(1))).cast("long").alias("recent_units"))
+    return units.withColumn("avg_daily_units", round_half_even(F.col("recent_units") / F.lit(float(VELOCITY_DAYS)), 2))
+
+
 def reorder_list(ledger: DataFrame, opening_stock: int = 100) -> DataFrame:
     """Styles of :func:`inventory_depletion` with under seven days left."""
     return inventory_depletion(ledger, opening_stock).filter(F.col("days_remaining") < 7)

@@ -149,23 +149,25 @@ FROM ledger WHERE brand IS NOT NULL GROUP BY 1
 
 def retailer_revenue(ledger: DataFrame) -> DataFrame:
     """Revenue, units and bills per retailer chain; names compare trimmed and
-    without case and are reported in the ingest title case."""
+    without case. The first stored form, in the ingest title case, names them."""
     key = F.nullif(F.lower(trim_ws("retailer_name")), F.lit(""))
     return (
         ledger.withColumn("rkey", key)
         .groupBy("rkey")
         .agg(
+            F.nullif(F.min(trim_ws("retailer_name")), F.lit("")).alias("stored_name"),
             revenue_sum().alias("revenue"),
             F.sum("qty").cast("long").alias("units"),
             F.count(F.lit(1)).alias("bills"),
         )
-        .select(title_case_tokens("rkey").alias("retailer_name"), "revenue", "units", "bills")
+        .select(title_case_tokens("stored_name").alias("retailer_name"), "revenue", "units", "bills")
     )
 
 
 RETAILER_REVENUE_SQL = f"""
-SELECT {TOKEN_TITLE_SQL.format(x='rkey')} AS retailer_name, revenue, units, bills FROM (
+SELECT {TOKEN_TITLE_SQL.format(x='stored_name')} AS retailer_name, revenue, units, bills FROM (
   SELECT NULLIF(lower({TRIM_SQL.format(x='retailer_name')}), '') AS rkey,
+         NULLIF(MIN({TRIM_SQL.format(x='retailer_name')}), '') AS stored_name,
          CAST(COALESCE(SUM(bill_val), 0) AS DECIMAL(28,2)) AS revenue,
          CAST(SUM(qty) AS BIGINT) AS units, COUNT(*) AS bills
   FROM ledger GROUP BY 1)

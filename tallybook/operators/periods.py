@@ -48,8 +48,9 @@ def _sum_where(cond: F.Column) -> F.Column:
 
 def day_on_day_revenue(ledger: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Per-store revenue on ``as_of`` and the day before, with the change."""
-    rows = dated(ledger).filter(F.col("store_code").isNotNull())
+    rows = dated(ledger)
     a = _anchor(rows, as_of)
+    rows = rows.filter(F.col("store_code").isNotNull())
     d = F.col("sale_date")
     today = d == F.col("anchor_date")
     yesterday = d == F.date_sub(F.col("anchor_date"), 1)
@@ -67,7 +68,7 @@ _UTC_DATE_SQL = "CAST(sale_at AT TIME ZONE 'UTC' AS DATE)"
 
 DAY_ON_DAY_REVENUE_SQL = f"""
 WITH r AS (SELECT *, {_UTC_DATE_SQL} AS sale_date FROM ledger WHERE sale_at IS NOT NULL AND store_code IS NOT NULL),
-a AS (SELECT MAX(sale_date) AS anchor_date FROM r),
+a AS (SELECT MAX({_UTC_DATE_SQL}) AS anchor_date FROM ledger),
 per AS (
   SELECT upper({TRIM_SQL.format(x='store_code')}) AS store_code,
     CAST(COALESCE(SUM(CASE WHEN sale_date = anchor_date THEN bill_val END), 0) AS DECIMAL(28,2)) AS today_revenue,
@@ -120,8 +121,9 @@ SELECT *, CASE WHEN wow_growth >= 0 THEN '#10b981' ELSE '#ef4444' END AS trend_c
 def week_on_week_calendar(ledger: DataFrame) -> DataFrame:
     """Per-store revenue of the Monday week holding the latest sale day and
     of the week before."""
-    rows = dated(ledger).filter(F.col("store_code").isNotNull())
+    rows = dated(ledger)
     a = latest_date(rows).select(week_start("anchor_date").alias("week_start"))
+    rows = rows.filter(F.col("store_code").isNotNull())
     d = F.col("sale_date")
     ws = F.col("week_start")
     this = (d >= ws) & (d <= F.date_add(ws, 6))
@@ -139,7 +141,7 @@ def week_on_week_calendar(ledger: DataFrame) -> DataFrame:
 
 WEEK_ON_WEEK_CALENDAR_SQL = f"""
 WITH r AS (SELECT *, {_UTC_DATE_SQL} AS sale_date FROM ledger WHERE sale_at IS NOT NULL AND store_code IS NOT NULL),
-a AS (SELECT CAST(date_trunc('week', MAX(sale_date)) AS DATE) AS week_start FROM r),
+a AS (SELECT CAST(date_trunc('week', MAX({_UTC_DATE_SQL})) AS DATE) AS week_start FROM ledger),
 per AS (
   SELECT upper({TRIM_SQL.format(x='store_code')}) AS store_code, week_start,
     CAST(COALESCE(SUM(CASE WHEN sale_date BETWEEN week_start AND week_start + 6 THEN bill_val END), 0) AS DECIMAL(28,2)) AS this_week_revenue,
@@ -238,6 +240,18 @@ def slice_filter(
     return F.coalesce(cond, F.lit(False))
 
 
+def sliced(
+    ledger: DataFrame,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+    brands: list[str] | None = None,
+    retailers: list[str] | None = None,
+) -> DataFrame:
+    """The ledger rows under the dashboard slicers, for any ledger report."""
+    dates = ledger.withColumn("sale_date", utc_date("sale_at"))
+    return dates.filter(slice_filter(start, end, brands, retailers)).drop("sale_date")
+
+
 def sliced_kpis(
     ledger: DataFrame,
     start: dt.date | str | None = None,
@@ -255,7 +269,7 @@ def sliced_kpis(
         sliced = rows.filter(in_slice & F.col("sale_date").isNotNull())
     cards = sliced.agg(
         revenue_sum().alias("total_revenue"),
-        F.sum("qty").cast("long").alias("total_units"),
+        F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("total_units"),
         F.count(F.lit(1)).alias("total_bills"),
         ratio(F.coalesce(F.sum("bill_val"), F.lit(0)), F.count(F.lit(1))).alias("avg_bill_value"),
         F.max("sale_date").alias("anchor_date"),
@@ -288,7 +302,7 @@ def sliced_kpis_sql(start: str, end: str, brands: list[str] | None = None, retai
     return f"""
 WITH r AS (SELECT *, {_UTC_DATE_SQL} AS sale_date FROM ledger),
 s AS (SELECT * FROM r WHERE sale_date BETWEEN DATE '{start}' AND DATE '{end}' AND {lists}),
-c AS (SELECT CAST(COALESCE(SUM(bill_val), 0) AS DECIMAL(28,2)) AS total_revenue, CAST(SUM(qty) AS BIGINT) AS total_units,
+c AS (SELECT CAST(COALESCE(SUM(bill_val), 0) AS DECIMAL(28,2)) AS total_revenue, CAST(COALESCE(SUM(qty), 0) AS BIGINT) AS total_units,
              COUNT(*) AS total_bills,
              CASE WHEN COUNT(*) = 0 THEN 0.0 ELSE round_even(CAST(COALESCE(SUM(bill_val), 0) AS DOUBLE) / COUNT(*) * 1e10, 0) / 1e10 END AS avg_bill_value,
              MAX(sale_date) AS anchor_date FROM s),

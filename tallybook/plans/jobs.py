@@ -27,6 +27,10 @@ from tallybook.streaming import ledger_feeds, runs, sale_intake
 WEEKLY_REPORT_AT = "2026-03-25 00:00:00"
 # The fiscal year 2025-26, the default slice of the sliced dashboard cards.
 SLICE_START, SLICE_END = "2025-04-01", "2026-03-31"
+# The slicers of the sliced dashboard page: dates, brands and retailers.
+PAGE_DATES = ("2025-04-01", "2025-12-31")
+PAGE_BRANDS = ["kavra", "Blue Fern", "TOWNLINE"]
+PAGE_RETAILERS = ["urban loom", "O'BRIEN'S OUTLET", "CAFÉ KURTA"]
 # How many days past the last sale day the forecast covers.
 FORECAST_DAYS = 30
 
@@ -101,6 +105,22 @@ def sliced_kpis(spark: SparkSession, root: str) -> DataFrame:
     return periods.sliced_kpis(_ledger(spark, root), SLICE_START, SLICE_END)
 
 
+def store_kpis_sliced(spark: SparkSession, root: str) -> DataFrame:
+    """The store matrix of one sliced dashboard page."""
+    page = periods.sliced(_ledger(spark, root), *PAGE_DATES, brands=PAGE_BRANDS, retailers=PAGE_RETAILERS)
+    return ranking.store_matrix(page)
+
+
+def brand_rank_sliced(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and rank of every brand on one sliced dashboard page."""
+    page = periods.sliced(_ledger(spark, root), *PAGE_DATES, retailers=PAGE_RETAILERS)
+    return ranking.brand_share_rank(page).select("brand", "revenue", "brand_rank")
+
+
+def sku_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.sku_velocity(_ledger(spark, root))
+
+
 def dashboard_period_title(spark: SparkSession, root: str) -> DataFrame:
     return periods.dashboard_period_title(_ledger(spark, root), start=SLICE_START, end=SLICE_END)
 

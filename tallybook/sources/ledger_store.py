@@ -1,28 +1,24 @@
 """Appending accepted sales to the stored ledger.
 
-Appended rows live beside the base ledger as Hive-style partitions
-``fy=<fiscal year>/batch=<batch id>``.  The batch id is derived from the
-submissions themselves (their count, first and last sequence number and a
-hash over every sequence number), so a rerun of the same batch names the
-same partitions.  Writes use dynamic partition overwrite: only the batch's
-own partitions are replaced, base ledger files and other batches are never
-touched, and a rerun or a restart after a failure leaves exactly one copy
-of every accepted sale.  Files are staged and moved at commit, so readers
-never see a half-written task.
+Each writer keeps its accepted sales beside the base ledger, partitioned by
+fiscal year.  A run decides the whole log of submissions again, because a late
+row can turn an accepted sale into a repeat, so it writes a new version of the
+writer's sales and readers take the newest complete one.  A longer log adds
+its new sales only, a withdrawn sale disappears, and a run over the same log
+writes nothing.  Base ledger files are never touched, and a version that a
+failure cut short is never read.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tallybook.sources.storage import path_exists
+from tallybook.sources.storage import complete_folders
 from tallybook.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 
-BATCH_COLUMN = "batch"
-STORE_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.StringType())])
-
 
 def batch_id(submissions: DataFrame, prefix: str = "b") -> str:
     """A name for a batch of submissions (or requests, with another
@@ -37,25 +33,22 @@ def batch_id(submissions: DataFrame, prefix: str = "b") -> str:
 
 
 def append_batch(rows: DataFrame, store: str, batch: str) -> None:
-    """Write ``rows`` (ledger columns) as batch ``batch`` of the store,
-    replacing only that batch's partitions."""
-    (
-        rows.select(*LEDGER_COLUMNS)
-        .withColumn(BATCH_COLUMN, F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fy", BATCH_COLUMN)
-        .parquet(store)
-    )
+    """Store ``rows`` (ledger columns), all accepted sales of the log named
+    ``batch``, as the writer's newest version."""
+    versions = complete_folders(rows.sparkSession, store)
+    if versions and versions[-1].endswith(f"_{batch}"):
+        return
+    rows.select(*LEDGER_COLUMNS).write.mode("errorifexists").partitionBy("fy").parquet(f"{store}/v{time.time_ns():020d}_{batch}")
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """Every appended row, in ledger column order."""
-    if not path_exists(spark, store):
+    """The writer's accepted sales, in ledger column order."""
+    versions = complete_folders(spark, store)
+    if not versions:
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(store).select(*LEDGER_COLUMNS)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{store}/{versions[-1]}").select(*LEDGER_COLUMNS)
 
 
 def ledger_with_appends(spark: SparkSession, base: DataFrame, store: str) -> DataFrame:
-    """The base ledger followed by every appended batch."""
+    """The base ledger followed by the writer's accepted sales."""
     return base.select(*LEDGER_COLUMNS).unionByName(read_store(spark, store))

@@ -52,6 +52,15 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write was committed, sorted."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    folders = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(name for name in folders if path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder (a table of part files) rather than one file."""
     fs, p = _fs_path(spark, path)

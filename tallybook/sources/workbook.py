@@ -9,6 +9,8 @@ row, so loading is one narrow stage over the export's splits.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,15 @@ def parse_sale_date(c: Column | str) -> Column:
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in SALE_DATE_FORMATS])
 
 
+def normalize_headers(sheet: DataFrame) -> DataFrame:
+    """Column names as the loader knows them: trimmed, lower case, with an
+    underscore for each run of other characters; ``Store Code`` is ``store_code``."""
+    return sheet.toDF(*(re.sub(r"[^0-9a-z]+", "_", c.strip().lower()).strip("_") for c in sheet.columns))
+
+
 def load_workbook(sheet: DataFrame) -> DataFrame:
     """Typed, cleaned rows of the export; rows with an unreadable date are dropped."""
+    sheet = normalize_headers(sheet)
     money = {c: F.coalesce(strict_decimal(c), F.lit(0).cast(MONEY)) for c in ("mrp", "mrp_value", "bill_val")}
     qty = F.coalesce(strict_number("qty").try_cast("int"), F.lit(1))
     fixed = {

@@ -172,9 +172,9 @@ def receipts(decided: DataFrame) -> DataFrame:
 
 def write_side_outputs(decided: DataFrame, out: str, store: str, stream_batch: str) -> None:
     """Rejects with their message and price alerts under ``out``; the
-    stream's accepted sales as its own batch of the ledger store."""
+    stream's accepted sales as the newest version in the ledger store."""
     decided.filter(F.col("status").isin("error", "duplicate")).select(
         "seq", "received_at", "status", "message", "store_code", "style_code", "mrp", "qty"
     ).write.mode("errorifexists").parquet(f"{out}/quarantine")
     ingest.price_alerts(decided).write.mode("errorifexists").parquet(f"{out}/price_alerts")
-    ledger_store.append_batch(ingest.ledger_rows(decided).drop("seq"), store, stream_batch)
+    ledger_store.append_batch(ingest.ledger_rows(decided).drop("seq"), store, ledger_store.batch_id(decided, stream_batch))
