@@ -112,10 +112,13 @@ def weekly_summary(ledger: DataFrame, as_of: dt.datetime | str | None = None) ->
     return total.unionByName(levels)
 
 
-def weekly_summary_sql(as_of: str) -> str:
-    """DuckDB statement of :func:`weekly_summary` at instant ``as_of`` (UTC)."""
+def weekly_summary_sql(as_of: str | None = None) -> str:
+    """DuckDB statement of :func:`weekly_summary` at instant ``as_of`` (UTC),
+    by default midnight after the latest sale day."""
+    latest = "(SELECT CAST(MAX(CAST(sale_at AT TIME ZONE 'UTC' AS DATE)) + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' FROM ledger)"
+    end = latest if as_of is None else f"TIMESTAMPTZ '{as_of}+00'"
     return f"""
-WITH w AS (SELECT * FROM ledger WHERE sale_at >= TIMESTAMPTZ '{as_of}+00' - INTERVAL 7 DAY AND sale_at < TIMESTAMPTZ '{as_of}+00')
+WITH w AS (SELECT * FROM ledger WHERE sale_at >= {end} - INTERVAL 7 DAY AND sale_at < {end})
 SELECT 'total' AS level, CAST(NULL AS VARCHAR) AS brand, CAST(NULL AS VARCHAR) AS retailer_name,
        CAST(NULL AS VARCHAR) AS store_code, CAST(COALESCE(SUM(bill_val), 0) AS DECIMAL(28,2)) AS revenue FROM w
 UNION ALL
@@ -135,7 +138,7 @@ def weekly_top_stores(ledger: DataFrame, as_of: dt.datetime | str | None = None,
     )
 
 
-def weekly_top_stores_sql(as_of: str, k: int = 5) -> str:
+def weekly_top_stores_sql(as_of: str | None = None, k: int = 5) -> str:
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, retailer_name ASC NULLS FIRST, store_code ASC NULLS FIRST) AS INTEGER) AS position,
        retailer_name, store_code, revenue
@@ -151,7 +154,7 @@ def weekly_brand_leaderboard(ledger: DataFrame, as_of: dt.datetime | str | None
     return brands.select(F.row_number().over(order).alias("position"), "brand", "revenue")
 
 
-def weekly_brand_leaderboard_sql(as_of: str) -> str:
+def weekly_brand_leaderboard_sql(as_of: str | None = None) -> str:
     return f"""
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, brand ASC NULLS FIRST) AS INTEGER) AS position, brand, revenue
 FROM ({weekly_summary_sql(as_of)}) WHERE level = 'brand'

@@ -22,9 +22,6 @@ from tallybook.sources import requests as web
 from tallybook.sources.tables import LEDGER_SCHEMA, REQUEST_SCHEMA, SUBMISSION_SCHEMA, read_table
 from tallybook.streaming import ledger_feeds, runs, sale_intake
 
-# The instant the weekly report jobs run at: the report covers the seven
-# days before it.
-WEEKLY_REPORT_AT = "2026-03-25 00:00:00"
 # The fiscal year 2025-26, the default slice of the sliced dashboard cards.
 SLICE_START, SLICE_END = "2025-04-01", "2026-03-31"
 # The slicers of the sliced dashboard page: dates, brands and retailers.
@@ -221,15 +218,15 @@ def daily_low_sales_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_summary(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.weekly_summary(_ledger(spark, root), WEEKLY_REPORT_AT)
+    return alerts.weekly_summary(_ledger(spark, root))
 
 
 def weekly_top_stores(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.weekly_top_stores(_ledger(spark, root), WEEKLY_REPORT_AT)
+    return alerts.weekly_top_stores(_ledger(spark, root))
 
 
 def weekly_brand_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.weekly_brand_leaderboard(_ledger(spark, root), WEEKLY_REPORT_AT)
+    return alerts.weekly_brand_leaderboard(_ledger(spark, root))
 
 
 def high_mrp_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ fiscal year.  A run decides the whole log of submissions again, because a late
 row can turn an accepted sale into a repeat, so it writes a new version of the
 writer's sales and readers take the newest complete one.  A longer log adds
 its new sales only, a withdrawn sale disappears, and a run over the same log
-writes nothing.  Base ledger files are never touched, and a version that a
+leaves the same sales.  Older versions stay until the store is tidied up.  Base ledger files are never touched, and a version that a
 failure cut short is never read.
 """
 
@@ -35,9 +35,6 @@ def batch_id(submissions: DataFrame, prefix: str = "b") -> str:
 def append_batch(rows: DataFrame, store: str, batch: str) -> None:
     """Store ``rows`` (ledger columns), all accepted sales of the log named
     ``batch``, as the writer's newest version."""
-    versions = complete_folders(rows.sparkSession, store)
-    if versions and versions[-1].endswith(f"_{batch}"):
-        return
     rows.select(*LEDGER_COLUMNS).write.mode("errorifexists").partitionBy("fy").parquet(f"{store}/v{time.time_ns():020d}_{batch}")
 
 
