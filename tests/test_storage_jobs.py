@@ -161,7 +161,7 @@ def test_ledger_append_is_rerunnable(spark, data_dir, tmp_path):
     expected = multiset(base.collect()) + multiset(accepted.collect())
     assert multiset(once) == expected
     assert multiset(twice) == expected
-    fys = {p.name for p in (tmp_path / "appends").iterdir() if p.name.startswith("fy=")}
+    fys = {p.name for p in max((tmp_path / "appends").iterdir()).glob("fy=*")}
     assert fys == {f"fy={r.fy}" for r in accepted.select("fy").distinct().collect()}
 
 
