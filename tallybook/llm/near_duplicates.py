@@ -29,6 +29,8 @@ from tallybook.sources.tables import read_table
 
 COORDINATES = 24
 MATCHES = 10
+#: Coordinates that a document must share with the leader it is compared through.
+LEADER_MATCHES = 3
 PERCENT = 80
 SHINGLE_WORDS = 2
 
@@ -101,6 +103,16 @@ def _prefix_postings(sets: DataFrame) -> DataFrame:
     return ordered.select("item", "rank", F.explode(F.expr(f"slice(values, 1, size(values) - {MATCHES - 1})")).alias("value")).select("value.key", "item", "rank")
 
 
+def _agreeing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (leader, item) that agree on more coordinates than strangers do.
+    A leader that shares one word pair by chance is dropped here; documents
+    that are alike share many values, and so have other leaders in common."""
+    posted = sets.select("item", "posted")
+    of_leader = posted.select(F.col("item").alias("leader"), F.col("posted").alias("leader_posted"))
+    both = pairs.join(posted, "item").join(of_leader, "leader")
+    return both.filter(F.size(F.array_intersect("posted", "leader_posted")) >= LEADER_MATCHES).select("leader", "item")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -116,7 +128,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = rows.filter("doc_id is not null and digest is not null").groupBy("digest")
     sets = materialize(same.agg(F.min(F.struct("doc_id", "item", "n_shingles", "posted")).alias("one")).select("digest", "one.*"), job)
     groups = linked_groups(
-        leader_pairs(_prefix_postings(sets)), sets.select("item", F.col("n_shingles").alias("size")), _keyed(docs).select("item", "text"), shingle_sets, PERCENT, job
+        _agreeing(leader_pairs(_prefix_postings(sets)), sets), sets.select("item", F.col("n_shingles").alias("size")), _keyed(docs).select("item", "text"), shingle_sets, PERCENT, job
     )
     named = materialize(sets.join(groups, "item", "left").select("digest", "doc_id", F.coalesce("component", "item").alias("component")), job)
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
