@@ -14,6 +14,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def utc_midnight(d: Column | str) -> Column:
+    """The instant at which a date starts in UTC."""
+    return F.timestamp_seconds(F.unix_date(_col(d)).cast("long") * 86_400)
+
+
 def iso_week(d: Column | str) -> Column:
     """ISO-8601 week number (1-53) of a date."""
     return F.weekofyear(_col(d))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.dates import utc_date
 from tallybook.functions.text import indian_amount_label
-from tallybook.operators.measures import REVENUE, revenue_sum
+from tallybook.operators.measures import REVENUE, revenue_sum, since
 
 DAILY_TARGET = 5000
 HIGH_MRP_THRESHOLD = 50000
@@ -37,7 +37,7 @@ def daily_low_sales_alerts(
     else:
         anchor = ledger.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
     per = (
-        ledger.filter(F.col("sale_at").isNotNull())
+        since(ledger, anchor)
         .select("retailer_name", "store_code", "bill_val", day.alias("d"))
         .join(F.broadcast(anchor), F.col("d") == F.col("as_of"))
         .groupBy("retailer_name", "store_code")

@@ -114,27 +114,8 @@ def validate_submissions(subs: DataFrame) -> DataFrame:
 
 KEY_COLUMNS = ["dup_store", "dup_mrp", "dup_qty"]
 
-_FOLD_SCHEMA = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("is_duplicate", T.BooleanType())]
-)
-
-
-def _fold_burst(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide one burst in arrival order: a row is accepted when it is not
-    already matched by a stored sale and no accepted row of its key lies
-    less than three minutes before it."""
-    pdf = pdf.sort_values(["t_ms", "seq"], kind="mergesort")
-    times = pdf["t_ms"].to_numpy(dtype=np.int64)
-    stored = pdf["pre_dup"].to_numpy(dtype=bool)
-    dup = np.empty(len(times), dtype=bool)
-    last = None
-    for i in range(len(times)):
-        if stored[i] or (last is not None and times[i] - last < DUPLICATE_WINDOW_MS):
-            dup[i] = True
-        else:
-            dup[i] = False
-            last = times[i]
-    return pd.DataFrame({"seq": pdf["seq"].to_numpy(dtype=np.int64), "is_duplicate": dup})
+#: Three-minute buckets in one slice of a long chain of repeats: an hour.
+SLICE_BUCKETS = 20
 
 
 def suppress_duplicates(rows: DataFrame, window_ms: int = DUPLICATE_WINDOW_MS) -> DataFrame:
@@ -147,70 +128,97 @@ def suppress_duplicates(rows: DataFrame, window_ms: int = DUPLICATE_WINDOW_MS) -
     its key is less than ``window_ms`` before it.  Duplicates never suppress
     later rows, so the decision is a fold along each key.
 
-    A gap of ``window_ms`` or more since the previous row of the key always
-    resets that fold, so keys are cut into bursts at such gaps and each
-    burst is folded on its own.  Burst starts are found without ordering a
-    whole key in one task: time is cut into ``window_ms`` buckets, the
-    previous row comes from the same bucket or from the previous bucket's
-    latest row, and the open burst is carried forward over the per-bucket
-    summary (one row per key and non-empty bucket).  Bursts shorter than
-    the window are decided with column expressions; only longer chains of
-    retries are folded, per burst, in ``applyInPandas``.
+    Time is cut into buckets of ``window_ms``, each of which holds one
+    accepted row of a key at most.  Buckets form a chain until a gap of
+    ``window_ms`` resets the fold.  A chain shorter than the window accepts
+    its first row only; longer ones are folded in slices of an hour, so a key
+    that never pauses is still shared out among tasks.  Ordered per key is
+    only the summary of one row per bucket.
     """
     keys = KEY_COLUMNS
-    b = rows.withColumn("bucket", F.floor(F.col("t_ms") / F.lit(window_ms)).cast("long"))
-    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("t_ms", "seq")
-    bucket_last = b.groupBy(*keys, "bucket").agg(F.max("t_ms").alias("prev_bucket_max"))
-    bucket_last = bucket_last.withColumn("bucket", F.col("bucket") + 1)
-    starts = (
-        b.withColumn("prev_t", F.lag("t_ms").over(in_bucket))
-        .join(bucket_last, [*keys, "bucket"], "left")
-        .withColumn("prev_t", F.coalesce("prev_t", "prev_bucket_max"))
-        .withColumn(
-            "is_start", F.col("prev_t").isNull() | (F.col("t_ms") - F.col("prev_t") >= window_ms)
-        )
-        .withColumn(
-            "start_here",
-            F.max(F.when(F.col("is_start"), F.struct("t_ms", "seq"))).over(
-                in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
+    rows = rows.withColumn("bucket", F.floor(F.col("t_ms") / F.lit(window_ms)).cast("long"))
+    fresh = rows.filter(~F.col("pre_dup"))
+    in_order = Window.partitionBy(*keys).orderBy("bucket")
+    gap = F.col("first.t_ms") - F.lag("latest").over(in_order)
+    chains = (
+        fresh.groupBy(*keys, "bucket")
+        .agg(F.min(F.struct("t_ms", "seq")).alias("first"), F.max("t_ms").alias("latest"))
+        .withColumn("opens", F.when(F.coalesce(gap >= window_ms, F.lit(True)), F.col("first")))
+        .withColumn("opening", F.last("opens", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("chain", F.col("opening.t_ms"))
+        .withColumn("is_long", F.max("latest").over(Window.partitionBy(*keys, "chain")) - F.col("chain") >= window_ms)
+        .select(*keys, "bucket", "chain", "is_long", F.col("opening.seq").alias("opening_seq"))
     )
-    per_bucket = starts.groupBy(*keys, "bucket").agg(
-        F.max(F.when(F.col("is_start"), F.struct("t_ms", "seq"))).alias("last_start")
+    chains = materialize(chains, "duplicate_chains")
+    long = fresh.join(chains.filter("is_long").select(*keys, "bucket", "chain"), [*keys, "bucket"])
+    decided = chains.join(_accepted_in_chains(long, window_ms), [*keys, "bucket"], "left").select(
+        *keys, "bucket", F.when(F.col("is_long"), F.col("accepted_seq")).otherwise(F.col("opening_seq")).alias("accepted_seq")
     )
-    carried = per_bucket.withColumn(
-        "carried_start",
-        F.last("last_start", ignorenulls=True).over(
-            Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).drop("last_start")
-    burst_keys = [*keys, "burst_t", "burst_seq"]
-    in_burst = Window.partitionBy(*burst_keys)
-    bursts = (
-        starts.join(carried, [*keys, "bucket"], "left")
-        .withColumn("burst", F.coalesce("start_here", "carried_start"))
-        .select(*keys, F.col("burst.t_ms").alias("burst_t"), F.col("burst.seq").alias("burst_seq"),
-                "seq", "t_ms", "pre_dup")
-        .withColumn("burst_end", F.max("t_ms").over(in_burst))
-        .withColumn(
-            "first_new",
-            F.min(F.when(~F.col("pre_dup"), F.struct("t_ms", "seq"))).over(in_burst),
-        )
+    return rows.join(decided, [*keys, "bucket"], "left").select(
+        "seq", (F.col("pre_dup") | F.coalesce(F.col("seq") != F.col("accepted_seq"), F.lit(True))).alias("is_duplicate")
     )
-    # A burst shorter than the window needs no fold: its first row not
-    # matched by a stored sale is accepted and every other row repeats it.
-    short = bursts.filter(F.col("burst_end") - F.col("burst_t") < window_ms).select(
-        "seq",
-        F.coalesce(F.col("first_new.seq") != F.col("seq"), F.lit(True)).alias("is_duplicate"),
+
+
+def _accepted_in_chains(rows: DataFrame, window_ms: int) -> DataFrame:
+    """The accepted rows of long chains: key columns, bucket, accepted_seq.
+
+    What a slice accepts depends on the slice before only through the time
+    from which its first row may be accepted.  So every slice first works out
+    its last accepted time for each possible first row, the slices of a chain
+    are joined in order, and then every slice is decided on its own.
+    """
+    chain = [*KEY_COLUMNS, "chain"]
+    in_slice = [*chain, "slice"]
+
+    def outcomes(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t_ms")
+        times = pdf["t_ms"].to_numpy()
+        following = np.searchsorted(times, times + window_ms)
+        last = np.arange(len(times))
+        while (more := following[last] < len(times)).any():
+            last[more] = following[last[more]]
+        # Whatever the slice before accepted, its window ends by then.
+        all_free = (pdf["slice"].iat[0] * SLICE_BUCKETS + 1) * window_ms
+        firsts = pdf.assign(last_ms=times[last]).iloc[: np.searchsorted(times, all_free) + 1]
+        return firsts.drop_duplicates("last_ms", keep="last")[[*in_slice, "t_ms", "last_ms"]]
+
+    def free_times(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["slice", "t_ms"])
+        free, current, waiting, found = -(1 << 62), None, False, []
+        for number, first, last in zip(pdf["slice"], pdf["t_ms"], pdf["last_ms"], strict=True):
+            if number != current:
+                current, waiting = number, True
+                found.append(free)
+            if waiting and first >= free:
+                free, waiting = last + window_ms, False
+        return pdf.drop_duplicates("slice")[in_slice].assign(free_ms=found)
+
+    def accepted(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t_ms")
+        times, free, chosen = pdf["t_ms"].to_numpy(), pdf["free_ms"].iat[0], []
+        while (i := np.searchsorted(times, free)) < len(times):
+            chosen.append(i)
+            free = times[i] + window_ms
+        return pdf.iloc[chosen][[*KEY_COLUMNS, "bucket", "accepted_seq"]]
+
+    # One row per millisecond at most, so a slice is bounded by its length.
+    slices = (
+        rows.groupBy(*chain, "bucket", "t_ms")
+        .agg(F.min("seq").alias("accepted_seq"))
+        .withColumn("slice", F.floor(F.col("bucket") / SLICE_BUCKETS))
     )
-    long = (
-        bursts.filter(F.col("burst_end") - F.col("burst_t") >= window_ms)
-        .select(*burst_keys, "seq", "t_ms", "pre_dup")
-        .groupBy(*burst_keys)
-        .applyInPandas(_fold_burst, _FOLD_SCHEMA)
+    key_fields = slices.select(*KEY_COLUMNS).schema.fields
+
+    def schema(*names: str) -> T.StructType:
+        return T.StructType([*key_fields, *(T.StructField(n, T.LongType()) for n in names)])
+
+    free = (
+        slices.groupBy(*in_slice)
+        .applyInPandas(outcomes, schema("chain", "slice", "t_ms", "last_ms"))
+        .groupBy(*chain)
+        .applyInPandas(free_times, schema("chain", "slice", "free_ms"))
     )
-    return short.unionByName(long)
+    return slices.join(free, in_slice).groupBy(*in_slice).applyInPandas(accepted, schema("bucket", "accepted_seq"))
 
 
 def _dedup_input(valid: DataFrame, pre_dup: Column | None = None) -> DataFrame:
@@ -239,7 +247,9 @@ def stored_matches(valid: DataFrame, ledger: DataFrame, window_us: int = DUPLICA
     """Stored ledger sales matching each valid row on trimmed store code,
     price and quantity with ``ts`` in ``(received_at - 3 min, received_at]``.
 
-    Returns ``seq, matched_rows, latest_match`` for rows with a match.  Both
+    Returns ``seq, matched_rows, latest_match`` for rows with a match.  The
+    scan of the ledger is limited to the time range of the valid rows, and
+    only sales near a valid row of the same key go on to the match.  Both
     sides are unioned and bucketed by time; each ledger row is also copied
     into the next bucket, so a range frame over ``(key, bucket)`` sees every
     candidate without forming pairs and without ordering a whole key in one
@@ -254,8 +264,15 @@ def stored_matches(valid: DataFrame, ledger: DataFrame, window_us: int = DUPLICA
         F.unix_micros("received_at").alias("t_us"),
         F.lit(0).alias("is_stored"),
     ).withColumn("bucket", F.floor(F.col("t_us") / F.lit(w)).cast("long"))
+    span = valid.agg(F.min(F.unix_micros("received_at")).alias("low"), F.max(F.unix_micros("received_at")).alias("high")).first()
+    if span["low"] is None:
+        in_span = F.lit(False)
+    else:
+        in_span = (F.col("ts") > F.timestamp_micros(F.lit(span["low"] - w))) & (F.col("ts") <= F.timestamp_micros(F.lit(span["high"])))
+    wanted = lookups.select("k_store", "k_mrp", "k_qty", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"))).alias("home"))
     stored = (
-        ledger.filter(
+        ledger.filter(in_span)
+        .filter(
             F.col("store_code").isNotNull() & F.col("mrp").isNotNull()
             & F.col("qty").isNotNull() & F.col("ts").isNotNull()
         )
@@ -268,6 +285,7 @@ def stored_matches(valid: DataFrame, ledger: DataFrame, window_us: int = DUPLICA
             F.lit(1).alias("is_stored"),
         )
         .withColumn("home", F.floor(F.col("t_us") / F.lit(w)).cast("long"))
+        .join(wanted, ["k_store", "k_mrp", "k_qty", "home"], "left_semi")
         .withColumn("bucket", F.explode(F.array(F.col("home"), F.col("home") + 1)))
         .drop("home")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.dates import utc_date
+from tallybook.functions.dates import utc_date, utc_midnight
 from tallybook.functions.numbers import round_half_even, safe_divide
 from tallybook.functions.text import clean_key_or_null, title_case_letters, title_case_tokens, trim_ws
 
@@ -33,6 +33,13 @@ def dated(ledger: DataFrame) -> DataFrame:
     return ledger.filter(F.col("sale_at").isNotNull()).withColumn("sale_date", utc_date("sale_at"))
 
 
+def since(ledger: DataFrame, first_day: DataFrame) -> DataFrame:
+    """Ledger rows sold on the date in ``first_day`` (one row, one column) or
+    later.  The date is found first and the scan then gets it as a value, so
+    it skips the files and row groups of earlier sales."""
+    return ledger.filter(F.col("sale_at") >= first_day.select(utc_midnight(first_day.columns[0])).scalar())
+
+
 def dashboard_kpis(ledger: DataFrame) -> DataFrame:
     """Revenue, units, bills, average bill value and average unit price."""
     return ledger.agg(

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.dates import fiscal_year, fiscal_year_start, utc_date, week_start
+from tallybook.functions.dates import fiscal_year, fiscal_year_start, utc_date, utc_midnight, week_start
 from tallybook.functions.text import clean_key, trim_ws
 from tallybook.functions.scalars import attach_one_row
 from tallybook.operators.measures import (
@@ -21,6 +21,7 @@ from tallybook.operators.measures import (
     dated,
     ratio,
     revenue_sum,
+    since,
 )
 
 UP_COLOR, DOWN_COLOR = "#10b981", "#ef4444"
@@ -48,9 +49,8 @@ def _sum_where(cond: F.Column) -> F.Column:
 
 def day_on_day_revenue(ledger: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Per-store revenue on ``as_of`` and the day before, with the change."""
-    rows = dated(ledger)
-    a = _anchor(rows, as_of)
-    rows = rows.filter(F.col("store_code").isNotNull())
+    a = _anchor(dated(ledger), as_of)
+    rows = dated(since(ledger, a.select(F.date_sub("anchor_date", 1)))).filter(F.col("store_code").isNotNull())
     d = F.col("sale_date")
     today = d == F.col("anchor_date")
     yesterday = d == F.date_sub(F.col("anchor_date"), 1)
@@ -89,8 +89,9 @@ def week_on_week_revenue(ledger: DataFrame) -> DataFrame:
     maxima = ledger.agg(F.max("week").alias("max_week"), F.max("fy").alias("max_fy"))
     this = (F.col("week") == F.col("max_week")) & (F.col("fy") == F.col("max_fy"))
     last = (F.col("week") == F.col("max_week") - 1) & (F.col("fy") == F.col("max_fy"))
+    latest = ledger.filter(F.col("fy") == maxima.select("max_fy").scalar()).filter(F.col("week") >= maxima.select(F.col("max_week") - 1).scalar())
     sums = (
-        attach_one_row(ledger.select("week", "fy", "bill_val"), maxima)
+        attach_one_row(latest.select("week", "fy", "bill_val"), maxima)
         .groupBy("max_week", "max_fy")
         .agg(_sum_where(this).alias("this_week_revenue"), _sum_where(last).alias("last_week_revenue"))
     )
@@ -121,9 +122,8 @@ SELECT *, CASE WHEN wow_growth >= 0 THEN '#10b981' ELSE '#ef4444' END AS trend_c
 def week_on_week_calendar(ledger: DataFrame) -> DataFrame:
     """Per-store revenue of the Monday week holding the latest sale day and
     of the week before."""
-    rows = dated(ledger)
-    a = latest_date(rows).select(week_start("anchor_date").alias("week_start"))
-    rows = rows.filter(F.col("store_code").isNotNull())
+    a = latest_date(dated(ledger)).select(week_start("anchor_date").alias("week_start"))
+    rows = dated(since(ledger, a.select(F.date_sub("week_start", 7)))).filter(F.col("store_code").isNotNull())
     d = F.col("sale_date")
     ws = F.col("week_start")
     this = (d >= ws) & (d <= F.date_add(ws, 6))
@@ -157,6 +157,7 @@ def _to_date_sums(rows: DataFrame, anchor: DataFrame) -> DataFrame:
     a = F.col("anchor_date")
     mtd = (d >= F.trunc(a, "month")) & (d <= a)
     ytd = (d >= fiscal_year_start(a)) & (d <= a)
+    rows = since(rows, anchor.select(fiscal_year_start("anchor_date")))
     sums = (
         attach_one_row(rows.select("sale_date", "bill_val"), anchor)
         .filter(ytd | mtd)
@@ -225,19 +226,18 @@ def slice_filter(
     retailers: list[str] | None = None,
     dates: bool = True,
 ) -> F.Column:
-    """Slicer predicate over rows with ``sale_date``: an inclusive date
-    range and brand and retailer lists (trimmed, case-insensitive)."""
+    """Slicer predicate over ledger rows: an inclusive range of UTC dates
+    and brand and retailer lists (trimmed, case-insensitive)."""
     cond = F.lit(True)
-    d = F.col("sale_date")
     if dates and start is not None:
-        cond = cond & (d >= F.lit(start).cast("date"))
+        cond = cond & (F.col("sale_at") >= utc_midnight(F.lit(start).cast("date")))
     if dates and end is not None:
-        cond = cond & (d <= F.lit(end).cast("date"))
+        cond = cond & (F.col("sale_at") < utc_midnight(F.date_add(F.lit(end).cast("date"), 1)))
     if brands is not None:
         cond = cond & F.upper(trim_ws("brand")).isin([b.strip().upper() for b in brands])
     if retailers is not None:
         cond = cond & F.lower(trim_ws("retailer_name")).isin([r.strip().lower() for r in retailers])
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def sliced(
@@ -248,8 +248,7 @@ def sliced(
     retailers: list[str] | None = None,
 ) -> DataFrame:
     """The ledger rows under the dashboard slicers, for any ledger report."""
-    dates = ledger.withColumn("sale_date", utc_date("sale_at"))
-    return dates.filter(slice_filter(start, end, brands, retailers)).drop("sale_date")
+    return ledger.filter(slice_filter(start, end, brands, retailers))
 
 
 def sliced_kpis(

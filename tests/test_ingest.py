@@ -89,6 +89,31 @@ def test_duplicate_fold_matches_hand_fold(spark):
     assert got == fold_by_hand(rows)
 
 
+def test_unbroken_chain_is_folded_in_slices(spark):
+    """A key that sells every minute for ten hours, with ties, stored repeats
+    and exact window gaps, gives the hand fold's answer."""
+    rng = random.Random(3)
+    t, rows = 1_700_000_000_000, []
+    for seq in range(1, 1200):
+        t += rng.choice([0, 0, 20_000, 60_000, 60_000, 179_999])
+        rows.append({"seq": seq, "t_ms": t, "dup_store": "BLR-0001", "dup_mrp": 999.0, "dup_qty": 1, "pre_dup": rng.random() < 0.1})
+    steady = [{**r, "seq": r["seq"] + 5000, "dup_qty": 2, "t_ms": 1_700_000_000_000 + 60_000 * r["seq"], "pre_dup": False} for r in rows]
+    df = spark.createDataFrame([Row(**r) for r in rows + steady])
+    got = {r.seq: r.is_duplicate for r in ingest.suppress_duplicates(df).collect()}
+    assert got == fold_by_hand(rows + steady)
+
+
+def test_stored_matches_read_only_the_time_range(spark, tmp_path):
+    t0 = dt.datetime(2025, 6, 1, 10, 0, 0)
+    spark.createDataFrame([("A", 9.0, 1, t0)], "store_code string, mrp double, qty int, ts timestamp").write.parquet(f"{tmp_path}/ledger")
+    valid = spark.createDataFrame([(1, t0, "A", 9.0, 1)], "seq long, received_at timestamp, store_code string, mrp double, qty long")
+    found = ingest.stored_matches(valid, spark.read.parquet(f"{tmp_path}/ledger"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(ts," in plan and "LessThanOrEqual(ts," in plan
+    assert [(r.seq, r.matched_rows) for r in found.collect()] == [(1, 1)]
+    assert ingest.stored_matches(valid.limit(0), spark.read.parquet(f"{tmp_path}/ledger")).count() == 0
+
+
 def _subs(spark, rows):
     return spark.createDataFrame(rows, SUBMISSION_SCHEMA)
 
