@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm.similar import leader_pairs, linked_groups
+from tallybook.llm.similar import distinct, leader_pairs, linked_groups
 from tallybook.llm.text import BREAK, Words, blocks, mix, texts_of
 from tallybook.sources.storage import materialize
 from tallybook.sources.tables import read_table
@@ -42,7 +42,7 @@ def _shingles(data: np.ndarray) -> np.ndarray:
 
 def shingle_sets(lines: list[bytes]) -> list[np.ndarray]:
     """The sorted distinct shingles of each line."""
-    return [np.unique(_shingles(np.frombuffer(x, np.uint8))) for x in lines]
+    return [distinct(_shingles(np.frombuffer(x, np.uint8))) for x in lines]
 
 
 def _lines(texts: list[bytes]) -> Iterator[tuple[int, Words, np.ndarray, np.ndarray]]:
@@ -113,7 +113,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     smallest doc_id, and the first of those."""
     job = "fuzzy_lines"
     places = materialize(_keyed(docs).mapInArrow(_places, "doc_id long, row long, at long, size long, item long"), job)
-    postings = docs.select("text").mapInArrow(_postings, "key long, item long").withColumn("rank", F.lit(0))
+    postings = docs.select("text").mapInArrow(_postings, "key long, item long")
     pairs = materialize(leader_pairs(postings), job)
     in_play = pairs.select(F.explode(F.array("leader", "item")).alias("item")).distinct()
     texts = docs.select("text").mapInArrow(_line_texts, "item long, text binary").join(in_play, "item").dropDuplicates(["item"])

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm.similar import leader_pairs, linked_groups
+from tallybook.llm.similar import distinct, leader_pairs, linked_groups
 from tallybook.llm.text import Words, blocks, mix, texts_of
 from tallybook.sources.storage import materialize
 from tallybook.sources.tables import read_table
@@ -46,7 +46,7 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
         h = w.hashes()
         pairs = mix(h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:]) if len(h) else h
         for start, end in zip(w.bounds[:-1], w.bounds[1:], strict=True):
-            sets.append(np.unique(pairs[start : end - 1] if end - start >= SHINGLE_WORDS else h[start:end]))
+            sets.append(distinct(pairs[start : end - 1] if end - start >= SHINGLE_WORDS else h[start:end]))
     return sets
 
 

@@ -24,12 +24,21 @@ BLOCK_ELEMENTS = 1 << 20
 SetMaker = Callable[[list[bytes]], list[np.ndarray]]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; several times faster than np.unique on short arrays."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def leader_pairs(postings: DataFrame) -> DataFrame:
     """Pairs (leader, item) for each key that several items share.
 
-    ``postings`` has key (long), item (long) and rank (long). A key's leader is
-    its item of the highest rank, the smallest item of those. Keys are read as
-    a sorted stream, so a task holds one batch however many items share a key.
+    ``postings`` has key (long), item (long) and, if some items make better
+    leaders, rank (long). A key's leader is its item of the highest rank, the
+    smallest item of those. Keys are read as a sorted stream, so a task holds
+    one batch however many items share a key.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,22 +56,36 @@ def leader_pairs(postings: DataFrame) -> DataFrame:
             apart = leader != item
             yield pa.RecordBatch.from_arrays([pa.array(leader[apart]), pa.array(item[apart])], names=["leader", "item"])
 
-    ordered = postings.repartition("key").sortWithinPartitions("key", F.desc("rank"), "item").select("key", "item")
+    order = [F.desc("rank")] if "rank" in postings.columns else []
+    ordered = postings.repartition("key").sortWithinPartitions("key", *order, "item").select("key", "item")
     return ordered.mapInArrow(pairs, "leader long, item long").distinct()
 
 
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets are linked. Sets of too different sizes can't be."""
+    small, large = sorted((len(a), len(b)))
+    if not small or 100 * small < percent * large:
+        return False
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared > 0 and 100 * shared >= percent * (small + large - shared)
+
+
 def _links_in(group: list[int], labels: np.ndarray, sets: list[np.ndarray], probes: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """A forest of links between members under different labels. Only members
-    marked as probes are compared with all others."""
-    if len(group) == 2:
-        shared = len(np.intersect1d(*sets, assume_unique=True))
-        close = shared and 100 * shared >= percent * (len(sets[0]) + len(sets[1]) - shared)
-        return [(group[0], group[1])] if close and labels[0] != labels[1] and probes.any() else []
+    marked as probes are compared with all others. Most members are alike to
+    the first, so it goes ahead, and the others follow if any are still apart."""
+    labels, probes, found = labels.copy(), probes.copy(), []
+    for i in range(1, len(group)):
+        if labels[i] != labels[0] and _alike(sets[0], sets[i], percent):
+            found.append((group[0], group[i]))
+            labels[labels == labels[i]] = labels[0]
+    probes[0] = False
+    if len(group) == 2 or not probes.any() or (labels == labels[0]).all():
+        return found
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     _, elements = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(sizes)))
     mark = np.zeros(elements.max(initial=0) + 1, np.int64)
-    labels, found = labels.copy(), []
     filled = sizes > 0
     for i in np.flatnonzero(probes & filled):
         if not (labels != labels[i]).any():
