@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash signatures.
 
-A document is its set of distinct word pairs. Each of the 24 coordinates of its
+A document is its set of distinct runs of words, five by default. Each of the 24 coordinates of its
 MinHash signature is posted under its value. Two documents that are 80% alike
 agree on 19 coordinates on average and on fewer than 10 about once in 60,000
 pairs, so agreement on 10 is the match threshold for a candidate.
@@ -15,6 +15,7 @@ full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -32,21 +33,31 @@ MATCHES = 10
 #: Coordinates that a document must share with the leader it is compared through.
 LEADER_MATCHES = 3
 PERCENT = 80
-SHINGLE_WORDS = 2
+SHINGLE_WORDS = 5
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
 
-def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text. A text with fewer words
-    than a shingle is one shingle; one without words has none."""
+def shingle_sets(texts: list[bytes], width: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """The sorted distinct hashes of each text's runs of ``width`` words. A text
+    with fewer words is one shingle; one without words has none."""
+    place = np.full(width, 0x9E3779B97F4A7C15, np.uint64)
+    place[0] = 1
+    place = np.multiply.accumulate(place)
     sets = []
     for low, high in blocks(texts):
         w = Words(texts[low:high])
         h = w.hashes()
-        pairs = mix(h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:]) if len(h) else h
+        runs = np.zeros(max(0, len(h) - width + 1), np.uint64)
+        for i in range(width):
+            runs += h[i : i + len(runs)] * place[i]
+        runs = mix(runs)
         for start, end in zip(w.bounds[:-1], w.bounds[1:], strict=True):
-            sets.append(distinct(pairs[start : end - 1] if end - start >= SHINGLE_WORDS else h[start:end]))
+            if end - start >= width:
+                sets.append(distinct(runs[start : end - width + 1]))
+            else:
+                whole = h[start:end] * place[: end - start]
+                sets.append(mix(whole.sum(keepdims=True)) if len(whole) else whole)
     return sets
 
 
@@ -61,13 +72,13 @@ def posted_values(sets: list[np.ndarray]) -> np.ndarray:
     return mix(least * np.uint64(32) + np.arange(COORDINATES, dtype=np.uint64)).view(np.int64)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, item (a key of the row), n_shingles, a digest of the set, and
     the posted values."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(texts_of(batch))
+            sets = shingle_sets(texts_of(batch), shingle_words)
             filled = [s for s in sets if len(s)]
             posted = [posted_values(filled[i : i + 500]).ravel() for i in range(0, len(filled), 500)]
             ends = np.cumsum([0] + [COORDINATES * bool(len(s)) for s in sets])
@@ -113,7 +124,7 @@ def _agreeing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(F.size(F.array_intersect("posted", "leader_posted")) >= LEADER_MATCHES).select("leader", "item")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
     component_id is the smallest doc_id reachable over links, the document's
@@ -124,11 +135,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     others: its component_id is null and it is kept. Other columns aren't read.
     """
     job = "near_duplicates"
-    rows = materialize(signatures(docs), job)
+    rows = materialize(signatures(docs, shingle_words), job)
     same = rows.filter("doc_id is not null and digest is not null").groupBy("digest")
     sets = materialize(same.agg(F.min(F.struct("doc_id", "item", "n_shingles", "posted")).alias("one")).select("digest", "one.*"), job)
     groups = linked_groups(
-        _agreeing(leader_pairs(_prefix_postings(sets)), sets), sets.select("item", F.col("n_shingles").alias("size")), _keyed(docs).select("item", "text"), shingle_sets, PERCENT, job
+        _agreeing(leader_pairs(_prefix_postings(sets)), sets), sets.select("item", F.col("n_shingles").alias("size")), _keyed(docs).select("item", "text"), partial(shingle_sets, width=shingle_words), PERCENT, job
     )
     named = materialize(sets.join(groups, "item", "left").select("digest", "doc_id", F.coalesce("component", "item").alias("component")), job)
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -147,5 +158,5 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Near-duplicate groups of the documents table."""
-    return near_duplicates(read_table(spark, root, "documents"))
+    """Near-duplicate groups of the documents table, by pairs of words."""
+    return near_duplicates(read_table(spark, root, "documents"), shingle_words=2)
