@@ -31,3 +31,30 @@ def clean_ledger(ledger: DataFrame) -> DataFrame:
         "fy": F.when(fy_missing & has_day, fiscal_year(day)).otherwise(F.col("fy")),
     }
     return ledger.select(*[fixed[c].alias(c) if c in fixed else F.col(c) for c in LEDGER_COLUMNS])
+
+
+def counted_sales(ledger: DataFrame) -> DataFrame:
+    """The ledger with each sale once and ``copies``, the number of its rows.
+
+    Rows are the same sale when they have a bill number and agree in every
+    column. Rows without a bill number may be two like sales keyed by hand, so
+    each stays a sale of its own.
+    """
+    rows = ledger.select(*LEDGER_COLUMNS)
+    billed = rows.filter("bill_no is not null").groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return billed.unionByName(rows.filter("bill_no is null").withColumn("copies", F.lit(1).cast("long")))
+
+
+def repeated_sales(counted: DataFrame) -> DataFrame:
+    """The sales stored more than once, with the revenue they overstate."""
+    excess = (F.col("copies") - 1).cast("decimal(10,0)") * F.coalesce("bill_val", F.lit(0).cast("decimal(18,2)"))
+    return counted.filter("copies > 1").select(
+        "bill_no", "retailer_name", "store_code", "style_code", "sale_at", "bill_val", "copies", excess.cast("decimal(28,2)").alias("excess_revenue")
+    )
+
+
+REPEATED_SALES_SQL = f"""
+SELECT bill_no, retailer_name, store_code, style_code, sale_at, bill_val, COUNT(*) AS copies,
+       CAST((COUNT(*) - 1) * COALESCE(bill_val, 0) AS DECIMAL(28,2)) AS excess_revenue
+FROM ledger WHERE bill_no IS NOT NULL GROUP BY {", ".join(LEDGER_COLUMNS)} HAVING COUNT(*) > 1
+"""

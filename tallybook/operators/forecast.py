@@ -24,6 +24,7 @@ historical rate with the historical mean size, which gives a variance of
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.ml.feature import VectorAssembler
@@ -72,16 +73,12 @@ def fit_forecast(series: DataFrame, days_ahead: int = 30) -> DataFrame:
     no rows."""
     series = series.select("sale_date", F.col("revenue").cast("double").alias("revenue"))
     series = materialize(series, "forecast")
-    bounds = series.select(
-        F.struct(
-            F.min(F.unix_date("sale_date")).cast("double").alias("first"),
-            F.greatest(F.max(F.unix_date("sale_date")) - F.min(F.unix_date("sale_date")), F.lit(1))
-            .cast("double").alias("span"),
-            F.greatest(F.max(F.abs("revenue")), F.lit(1e-9)).alias("scale"),
-            F.max("sale_date").alias("last"),
+    first_day, last_day, most = series.agg(F.min(F.unix_date("sale_date")), F.max(F.unix_date("sale_date")), F.max(F.abs("revenue"))).first()
+    if first_day is None:
+        return series.select(
+            "sale_date", *(F.lit(0.0).alias(c) for c in ("forecast_revenue", "lower_bound", "upper_bound")), F.lit(False).alias("is_future")
         )
-    ).scalar()
-    first, span, scale = bounds["first"], bounds["span"], bounds["scale"]
+    first, span, scale = F.lit(float(first_day)), F.lit(float(max(last_day - first_day, 1))), F.lit(max(most or 0.0, 1e-9))
     day = F.unix_date("sale_date").cast("double")
     feats = _feature_columns(day, first, span)
     names = [n for n, _ in feats]
@@ -89,11 +86,6 @@ def fit_forecast(series: DataFrame, days_ahead: int = 30) -> DataFrame:
     train = series.select(*[c.alias(n) for n, c in feats], (F.col("revenue") / scale).alias("y"))
     train = VectorAssembler(inputCols=names, outputCol="features").transform(train).select("features", "y").persist()
     n, label_sd = train.agg(F.count(F.lit(1)), F.coalesce(F.stddev_pop("y"), F.lit(0.0))).first()
-    if not n:
-        train.unpersist()
-        return series.select(
-            "sale_date", *(F.lit(0.0).alias(c) for c in ("forecast_revenue", "lower_bound", "upper_bound")), F.lit(False).alias("is_future")
-        )
     label_sd = max(label_sd, 1e-9)
 
     def fit(noise_var: float):
@@ -156,3 +148,40 @@ def forecast_next_week(forecast: DataFrame) -> DataFrame:
     """Mean forecast revenue of the first seven future days (one row)."""
     first_week = forecast.filter(F.col("is_future")).orderBy("sale_date").limit(7)
     return first_week.agg(F.avg("forecast_revenue").alias("next_week_avg"))
+
+
+def backtest(ledger: DataFrame, horizon: int = 30, min_history: int = 365) -> DataFrame:
+    """Forecasts of past days from what was known before them.
+
+    Cutoffs lie ``horizon`` days apart, back from the latest day of sales, as
+    long as ``min_history`` days lie before them. The model is fitted to the
+    days up to each cutoff and compared with the ``horizon`` days after it. A
+    short series has no cutoff and gives no rows.
+    """
+    series = materialize(daily_revenue(ledger, positive_only=True).select("sale_date", "revenue"), "forecast_backtest")
+    first, last = series.agg(F.min("sale_date"), F.max("sale_date")).first()
+    cutoffs = [] if first is None else [last - dt.timedelta(days=d) for d in range(horizon, (last - first).days - min_history + 1, horizon)]
+    result = series.limit(0).select(
+        F.col("sale_date").alias("cutoff_date"), "sale_date", F.col("revenue").alias("actual_revenue"),
+        *(F.lit(0.0).alias(c) for c in ("forecast_revenue", "lower_bound", "upper_bound")),
+    )
+    if not cutoffs:
+        return result
+    # The last day with sales may lie before the cutoff; the forecast starts there.
+    known = series.agg(*(F.max(F.when(F.col("sale_date") <= c, F.col("sale_date"))) for c in cutoffs)).first()
+    for cutoff, last_known in zip(cutoffs, known, strict=True):
+        forecast = fit_forecast(series.filter(F.col("sale_date") <= cutoff), horizon + (cutoff - last_known).days)
+        days = series.filter(F.col("sale_date") > cutoff).join(forecast.filter("is_future"), "sale_date")
+        result = result.unionByName(
+            days.select(F.lit(cutoff).alias("cutoff_date"), "sale_date", F.col("revenue").alias("actual_revenue"), "forecast_revenue", "lower_bound", "upper_bound")
+        )
+    return result
+
+
+def backtest_accuracy(tested: DataFrame) -> DataFrame:
+    """Each cutoff's mean absolute error and share of days within the bounds."""
+    actual = F.col("actual_revenue").cast("double")
+    return tested.groupBy("cutoff_date").agg(
+        F.avg(F.abs(actual - F.col("forecast_revenue"))).alias("mean_absolute_error"),
+        F.avg(actual.between(F.col("lower_bound"), F.col("upper_bound")).cast("double")).alias("share_within_bounds"),
+    )

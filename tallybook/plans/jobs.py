@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators import (
-    alerts, anomalies, brands, cohorts, forecast, ingest, inventory, measures, periods, ranking,
+    alerts, anomalies, brands, cohorts, forecast, ingest, inventory, measures, periods, ranking, summary_page,
 )
 import hashlib
 
@@ -114,6 +114,11 @@ def brand_rank_sliced(spark: SparkSession, root: str) -> DataFrame:
     return ranking.brand_share_rank(page).select("brand", "revenue", "brand_rank")
 
 
+def dashboard_page(spark: SparkSession, root: str) -> DataFrame:
+    """All visuals of the summary page for the page's dates."""
+    return summary_page.dashboard_page(_ledger(spark, root), *PAGE_DATES)
+
+
 def sku_velocity(spark: SparkSession, root: str) -> DataFrame:
     return inventory.sku_velocity(_ledger(spark, root))
 
@@ -199,6 +204,16 @@ def forecast_next_week(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_next_week(forecast.sales_forecast(_ledger(spark, root), days_ahead=FORECAST_DAYS))
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of past months beside actual revenue; the accuracy of each
+    cutoff is written next to them."""
+    out = storage.run_folder(spark, "forecast_backtest")
+    forecast.backtest(_ledger(spark, root), FORECAST_DAYS).write.mode("errorifexists").parquet(f"{out}/days")
+    tested = spark.read.parquet(f"{out}/days")
+    forecast.backtest_accuracy(tested).write.mode("errorifexists").parquet(f"{out}/accuracy")
+    return tested
+
+
 # Anomalies.
 def store_rolling_stats(spark: SparkSession, root: str) -> DataFrame:
     return anomalies.store_rolling_stats(_ledger(spark, root))
@@ -293,6 +308,26 @@ def nightly_cleanup(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/ledger")
 
 
+def ledger_repeat_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ledger with each sale once as a new snapshot; return the
+    sales that were stored more than once."""
+    counted = storage.materialize(cleanup.counted_sales(_ledger(spark, root)), "ledger_repeat_repair")
+    counted.drop("copies").write.mode("errorifexists").parquet(f"{storage.run_folder(spark, 'ledger_repeat_repair')}/ledger")
+    return cleanup.repeated_sales(counted)
+
+
+def sheet_history_import(spark: SparkSession, root: str) -> DataFrame:
+    """Store the sheet's history as rows of the ledger and return them read
+    back. A rerun replaces what an earlier one stored. Rows without a readable
+    date are written apart for correction."""
+    sheet = read_table(spark, root, "sheet_export")
+    undated = f"{storage.run_folder(spark, 'sheet_history_import')}/undated"
+    workbook.undated_rows(sheet).write.mode("errorifexists").parquet(undated)
+    store = ledger_store_path(spark, root, "sheet_history_import")
+    ledger_store.append_batch(cleanup.clean_ledger(workbook.sheet_history(sheet)), store, "history")
+    return ledger_store.read_store(spark, store)
+
+
 def workbook_load(spark: SparkSession, root: str) -> DataFrame:
     return workbook.load_workbook(read_table(spark, root, "sheet_export"))
 

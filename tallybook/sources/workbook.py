@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import strict_decimal, strict_number, title_case_letters, trim_ws
-from tallybook.sources.tables import MONEY
+from tallybook.sources.tables import LEDGER_COLUMNS, MONEY
 
 # Accepted layouts of the DATE cell, tried in this order; month names are
 # English abbreviations in any case.
@@ -40,21 +40,32 @@ def parse_sale_date(c: Column | str) -> Column:
 
 
 def normalize_headers(sheet: DataFrame) -> DataFrame:
-    """Column names as the loader knows them: trimmed, lower case, with an
-    underscore for each run of other characters; ``Store Code`` is ``store_code``."""
-    return sheet.toDF(*(re.sub(r"[^0-9a-z]+", "_", c.strip().lower()).strip("_") for c in sheet.columns))
+    """Column names as the loader knows them. A heading names the export column
+    of the same letters, so ``Store Code`` and ``STORECODE`` are ``store_code``,
+    and ``DATE`` is ``sale_date``; others get an underscore between words."""
+    known = {c.replace("_", ""): c for c in EXPORT_COLUMNS}
+    if "sale_date" not in sheet.columns:
+        known["date"] = "sale_date"
+    words = [re.findall(r"[0-9a-z]+", c.lower()) for c in sheet.columns]
+    return sheet.toDF(*(known.get("".join(w), "_".join(w)) for w in words))
+
+
+def _money(*columns: str) -> dict[str, Column]:
+    return {c: F.coalesce(strict_decimal(c), F.lit(0).cast(MONEY)) for c in columns}
+
+
+def _quantity() -> Column:
+    return F.coalesce(strict_number("qty").try_cast("int"), F.lit(1))
 
 
 def load_workbook(sheet: DataFrame) -> DataFrame:
     """Typed, cleaned rows of the export; rows with an unreadable date are dropped."""
     sheet = normalize_headers(sheet)
-    money = {c: F.coalesce(strict_decimal(c), F.lit(0).cast(MONEY)) for c in ("mrp", "mrp_value", "bill_val")}
-    qty = F.coalesce(strict_number("qty").try_cast("int"), F.lit(1))
     fixed = {
         "retailer_name": title_case_letters("retailer_name"),
         "brand": F.upper(trim_ws("brand")),
-        "qty": qty,
-        **money,
+        "qty": _quantity(),
+        **_money("mrp", "mrp_value", "bill_val"),
     }
     cols = []
     for c in EXPORT_COLUMNS:
@@ -79,3 +90,23 @@ def workbook_as_ledger(loaded: DataFrame) -> DataFrame:
         "bill_val",
         F.try_to_timestamp(trim_ws("time_stamp"), F.lit(TIME_STAMP_FORMAT)).alias("ts"),
     )
+
+
+def sheet_history(sheet: DataFrame) -> DataFrame:
+    """The dated rows of an export in the ledger's columns and types, with all
+    texts as exported; the ledger's clean-up puts them in their stored form."""
+    week = trim_ws("week")
+    fixed = {
+        "sale_at": parse_sale_date("sale_date"),
+        "week": F.when(week.rlike(r"^[+-]?[0-9]+$"), week.try_cast("int")),
+        "core": F.col("core_non_core"),
+        "qty": _quantity(),
+        "ts": F.try_to_timestamp(trim_ws("time_stamp"), F.lit(TIME_STAMP_FORMAT)),
+        **_money("mrp", "mrp_value", "discount", "bill_val"),
+    }
+    return normalize_headers(sheet).select(*(fixed[c].alias(c) if c in fixed else F.col(c) for c in LEDGER_COLUMNS)).filter("sale_at is not null")
+
+
+def undated_rows(sheet: DataFrame) -> DataFrame:
+    """The rows of an export whose date can't be read, for correction."""
+    return normalize_headers(sheet).filter(parse_sale_date("sale_date").isNull())

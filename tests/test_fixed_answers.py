@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallybook.operators import forecast, inventory, measures, periods, ranking
+from tallybook.operators import cleanup, forecast, inventory, measures, periods, ranking, summary_page
 from tallybook.sources import ledger_store, requests, workbook
 from tallybook.sources.tables import LEDGER_SCHEMA
 
@@ -97,3 +97,36 @@ def test_json_bodies(spark, body, mrp):
 def test_raw_headers_are_recognised(spark):
     sheet = spark.createDataFrame([("1", "2")], ["Store Code ", "core/non-core"])
     assert workbook.normalize_headers(sheet).columns == ["store_code", "core_non_core"]
+
+
+def test_summary_page_adds_up(spark):
+    rows = ledger(spark, sale("2025-05-02", 5, brand=" b "), sale("2025-05-01", 7, brand=""), sale(None, 2, qty=None, brand=None))
+    got = {(r.visual, r.label): (int(r.revenue), r.units, r.bills, r.avg_bill_value) for r in summary_page.dashboard_page(rows).collect()}
+    assert got[("total", None)] == (14, 2, 3, 14 / 3)
+    assert {k[1]: v[0] for k, v in got.items() if k[0] == "brand"} == {"B": 5, None: 9}
+    assert {k[1]: v[0] for k, v in got.items() if k[0] == "day"} == {"2025-05-02": 5, "2025-05-01": 7, None: 2}
+    (total,) = summary_page.dashboard_page(rows, "2020-01-01", "2020-01-31").collect()
+    assert tuple(total) == ("total", None, 0, 0, 0, 0.0)
+
+
+def test_repeated_sales_are_kept_once(spark):
+    twice, by_hand = sale("2025-05-02", 5, bill_no="1"), sale("2025-05-02", 5)
+    rows = ledger(spark, twice, twice, twice, by_hand, by_hand, sale("2025-05-02", 5, bill_no="1", brand="b"), sale(None, 0, bill_no="2"))
+    counted = cleanup.counted_sales(rows)
+    (r,) = cleanup.repeated_sales(counted).collect()
+    assert (r.bill_no, r.copies, r.excess_revenue) == ("1", 3, 10)
+    repaired = counted.drop("copies")
+    assert repaired.count() == 5 and cleanup.repeated_sales(cleanup.counted_sales(repaired)).isEmpty()
+
+
+def test_sheet_history_under_its_own_headings(spark):
+    cells = dict.fromkeys(workbook.EXPORT_COLUMNS) | {
+        "retailer_name": "o'brien's outlet", "sale_date": "05-may-2025", "week": " 7 ", "mrp": "1,299", "discount": "x", "bill_val": "10.5", "time_stamp": "05-MAY-2025 10:30",
+    }
+    names = ["DATE" if c == "sale_date" else c.replace("_", "/ ").upper() for c in cells]
+    schema = ", ".join(f"`{n}` string" for n in reversed(names))
+    sheet = spark.createDataFrame([tuple(reversed(cells.values())), (None,) * len(cells)], schema)
+    (r,) = cleanup.clean_ledger(workbook.sheet_history(sheet)).collect()
+    assert (r.retailer_name, r.week, r.fy, r.mrp, r.qty, r.discount, r.bill_val) == ("O'brien's Outlet", 7, "2025-26", 0, 1, 0, Decimal("10.50"))
+    assert r.sale_at == dt.datetime(2025, 5, 5) and r.ts == dt.datetime(2025, 5, 5, 10, 30)
+    assert workbook.undated_rows(sheet).count() == 1

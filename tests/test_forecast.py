@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -79,3 +80,17 @@ def test_ledger_forecast_shape(spark, data_dir):
     assert fc.filter("is_future").count() == jobs.FORECAST_DAYS
     assert fc.groupBy("sale_date").count().filter("count > 1").count() == 0
     assert fc.filter(F.col("lower_bound") > F.col("forecast_revenue")).count() == 0
+
+
+def test_backtest_covers_about_four_days_in_five(spark):
+    # Made-up sales of one bill a day over eight held-out months.
+    rows = [(d, Decimal(round(v, 2)).quantize(Decimal("0.01"))) for d, v in planted(365 + 8 * 30 + 1)]
+    ledger = spark.createDataFrame(rows, "day date, bill_val decimal(18,2)").withColumn("sale_at", F.col("day").cast("timestamp")).withColumn("qty", F.lit(1))
+    tested = forecast.backtest(ledger).persist()
+    scores = forecast.backtest_accuracy(tested).collect()
+    assert len(scores) == 8 and tested.count() == 240
+    inside = sum(r.share_within_bounds for r in scores) / len(scores)
+    assert 0.7 <= inside <= 0.9
+    assert all(r.mean_absolute_error < 0.05 * 5000 for r in scores)
+    assert forecast.backtest(ledger.filter("day < '2024-06-01'")).isEmpty()
+    tested.unpersist()
