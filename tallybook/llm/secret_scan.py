@@ -2,8 +2,8 @@
 
 A text is scanned as it stands. Then a worklist unwraps what it holds: percent
 escapes, Unicode escapes, base64 and compressed data. Every decoded layer is
-scanned and unwrapped in turn until nothing new appears; layers seen before are
-skipped, so a cycle ends. Each layer knows where its characters come from, and
+scanned and unwrapped in turn until nothing new appears; layers seen before at
+the same place are skipped, so a cycle ends. Each layer knows where its characters come from, and
 a secret is reported at its place in the original text.
 """
 
@@ -126,12 +126,13 @@ def secrets_in(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, i
         return x[0], ORDER[x[2]], x[1]
 
     base = sorted(((a, b, kind) for kind, a, b in matches(text)), key=place)
-    found, seen, work = set(base), {text}, list(unwrapped(text, None))
+    found, seen, work = set(base), {(text, 0, len(text))}, list(unwrapped(text, None))
     while work:
         layer, where = work.pop()
-        if layer in seen:
+        key = layer, where[0][0], where[-1][1]
+        if key in seen:
             continue
-        seen.add(layer)
+        seen.add(key)
         for kind, start, end in matches(layer):
             a, b = _origin(where, start, end)
             if not any(k == kind and x <= a and b <= y for x, y, k in found):

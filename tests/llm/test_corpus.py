@@ -121,3 +121,9 @@ HIDDEN = "password=hunter22hunter"
 def test_hidden_secrets(text):
     base, every = secret_scan.secrets_in(f"see {text} here")
     assert not base and [(a, kind) for a, _, kind in every] == [(4, "assign")]
+
+
+def test_every_place_of_a_hidden_secret():
+    code = base64.b64encode(HIDDEN.encode()).decode()
+    _, every = secret_scan.secrets_in(f"{code} and {code} or {code}")
+    assert [a for a, _, _ in every] == [0, len(code) + 5, 2 * len(code) + 9]
