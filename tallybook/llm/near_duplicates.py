@@ -1,15 +1,16 @@
 """Near-duplicate documents by MinHash signatures.
 
-A document is its set of distinct runs of words, five by default. Each of the 24 coordinates of its
-MinHash signature is posted under its value. Two documents that are 80% alike
-agree on 19 coordinates on average and on fewer than 10 about once in 60,000
-pairs, so agreement on 10 is the match threshold for a candidate.
-
-Values that only one document holds can't match. A document's other values are
-ordered from rare to common, and two documents with 10 values in common must
-share one among the rarest ones, all but the last nine. Only those are merged,
-and the lists of frequent values are skipped. Candidates are confirmed on their
-full sets.
+A document is its set of distinct runs of words, five by default. Two documents
+that are 80% alike agree on 19 of the 24 coordinates of their MinHash signatures
+on average and on fewer than 10 about once in 60,000 pairs, so agreement on 10
+is the match threshold for a candidate.
+
+The coordinates are dealt into nine groups. Of ten that agree, two are in one
+group, so a document is posted under each pair of values inside a group: 21
+keys, of which every match shares one. The documents under a key fall into
+clusters, connected by agreement on 10 coordinates. So strangers part, and two
+documents that match are in one cluster whatever else shares their keys. All
+pairs in a cluster are candidates, confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -17,24 +18,27 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm.similar import distinct, leader_pairs, linked_groups
+from tallybook.llm.similar import distinct, linked_groups
 from tallybook.llm.text import Words, blocks, mix, texts_of
 from tallybook.sources.storage import materialize
 from tallybook.sources.tables import read_table
 
 COORDINATES = 24
 MATCHES = 10
-#: Coordinates that a document must share with the leader it is compared through.
-LEADER_MATCHES = 3
 PERCENT = 80
 SHINGLE_WORDS = 5
+#: Documents under one key up to which they are parted into clusters.
+HELD_ITEMS = 20_000
 
+#: The pairs of coordinates inside the groups, of which there is one fewer than MATCHES.
+_FIRST, _SECOND = np.array([(a, b) for b in range(COORDINATES) for a in range(b % (MATCHES - 1), b, MATCHES - 1)]).T
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -61,27 +65,30 @@ def shingle_sets(texts: list[bytes], width: int = SHINGLE_WORDS) -> list[np.ndar
     return sets
 
 
-def posted_values(sets: list[np.ndarray]) -> np.ndarray:
-    """A row for each set, none of which is empty: each coordinate's least
-    hash, mixed with the coordinate's number."""
+def candidate_keys(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Two rows for each set, none of which is empty: for each pair of
+    coordinates in one group, their least hashes mixed with the pair's number;
+    and the last byte of each coordinate."""
     if not sets:
-        return np.zeros((0, COORDINATES), np.int64)
+        return np.zeros((0, len(_FIRST)), np.int64), np.zeros((0, COORDINATES), np.uint8)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     shingles = np.concatenate(sets)
     least = np.column_stack([np.minimum.reduceat(shingles * seed >> np.uint64(24), starts) for seed in _SEEDS])
-    return mix(least * np.uint64(32) + np.arange(COORDINATES, dtype=np.uint64)).view(np.int64)
+    keys = mix(mix(least[:, _FIRST]) + least[:, _SECOND] * np.uint64(32) + np.arange(len(_FIRST), dtype=np.uint64))
+    return keys.view(np.int64), least.astype(np.uint8)
 
 
 def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, item (a key of the row), n_shingles, a digest of the set, and
-    the posted values."""
+    the keys it is posted under, and a sketch: a byte of each coordinate."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(texts_of(batch), shingle_words)
             filled = [s for s in sets if len(s)]
-            posted = [posted_values(filled[i : i + 500]).ravel() for i in range(0, len(filled), 500)]
-            ends = np.cumsum([0] + [COORDINATES * bool(len(s)) for s in sets])
+            made = [candidate_keys(filled[i : i + 500]) for i in range(0, len(filled), 500)]
+            posted, sketches = [keys.ravel() for keys, _ in made], iter([row.tobytes() for _, rows in made for row in rows])
+            ends = np.cumsum([0] + [len(_FIRST) * bool(len(s)) for s in sets])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -89,39 +96,87 @@ def signatures(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(posted) if posted else [], pa.int64())),
+                    pa.array([next(sketches) if len(s) else None for s in sets], pa.binary()),
                 ],
-                names=["doc_id", "item", "n_shingles", "digest", "posted"],
+                names=["doc_id", "item", "n_shingles", "digest", "posted", "sketch"],
             )
 
-    return _keyed(docs).mapInArrow(rows, "doc_id long, item long, n_shingles long, digest binary, posted array<long>")
+    return _keyed(docs).mapInArrow(rows, "doc_id long, item long, n_shingles long, digest binary, posted array<long>, sketch binary")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("item"), "text")
 
 
-def _prefix_postings(sets: DataFrame) -> DataFrame:
-    """Postings under the values that a match can't avoid. Rank is how common
-    a document's values are: the least edited copy of a group leads it."""
+def _postings(sets: DataFrame) -> DataFrame:
+    """Postings under the keys that several documents hold. Rank is how common
+    a document's keys are: the least edited copy of a group leads it."""
     postings = sets.select("item", F.explode("posted").alias("key"))
     shared = postings.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    ordered = (
-        postings.join(shared, "key")
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("values"), F.sum("n").alias("rank"))
-        .filter(F.size("values") >= MATCHES)
-    )
-    return ordered.select("item", "rank", F.explode(F.expr(f"slice(values, 1, size(values) - {MATCHES - 1})")).alias("value")).select("value.key", "item", "rank")
-
-
-def _agreeing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (leader, item) that agree on more coordinates than strangers do.
-    A leader that shares one word pair by chance is dropped here; documents
-    that are alike share many values, and so have other leaders in common."""
-    posted = sets.select("item", "posted")
-    of_leader = posted.select(F.col("item").alias("leader"), F.col("posted").alias("leader_posted"))
-    both = pairs.join(posted, "item").join(of_leader, "leader")
-    return both.filter(F.size(F.array_intersect("posted", "leader_posted")) >= LEADER_MATCHES).select("leader", "item")
+    ranked = postings.join(shared, "key").groupBy("item").agg(F.collect_list("key").alias("keys"), F.sum("n").alias("rank"))
+    return ranked.join(sets.select("item", "sketch"), "item").select(F.explode("keys").alias("key"), "item", "rank", "sketch")
+
+
+def _agreeing(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which rows agree on enough coordinates. Equal values have equal bytes,
+    so no match is missed."""
+    return np.count_nonzero(sketches == others, axis=1) >= MATCHES
+
+
+def first_of_cluster(sketches: np.ndarray) -> np.ndarray:
+    """For each row the first row it is connected to by agreement."""
+    first = np.where(_agreeing(sketches, sketches[0]), 0, np.arange(len(sketches)))
+    for i in np.flatnonzero(first):
+        joined = np.unique(first[_agreeing(sketches, sketches[i])])
+        if len(joined) > 1:
+            first[np.isin(first, joined)] = joined[0]
+    return first
+
+
+def cluster_pairs(postings: DataFrame) -> DataFrame:
+    """Pairs (leader, item) for each cluster under a key; its item of the
+    highest rank leads it. Keys are read as a sorted stream. One with more than
+    HELD_ITEMS is left whole: all its items follow one leader."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key, last_leader = None, None
+        key, item, sketches = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, COORDINATES), np.uint8)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                key = np.concatenate((key, batch.column("key").to_numpy()))
+                item = np.concatenate((item, batch.column("item").to_numpy()))
+                more = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8)
+                sketches = np.concatenate((sketches, more.reshape(-1, COORDINATES)))
+            if not len(key):
+                continue
+            starts = np.concatenate(([0], np.flatnonzero(key[1:] != key[:-1]) + 1, [len(key)]))
+            sizes = np.diff(starts)
+            head = np.repeat(starts[:-1], sizes)
+            # The last key may go on in the next batch and waits for it.
+            too_many = sizes[-1] > HELD_ITEMS
+            end = len(key) if batch is None or too_many else starts[-2]
+            apart = ~_agreeing(sketches, sketches[head])
+            apart[end:] = False
+            if too_many:
+                apart[starts[-2] :] = False
+            if key[0] == last_key:
+                apart[: starts[1]] = False
+            leader = np.where(apart, item, item[head])
+            for group in np.unique(np.repeat(np.arange(len(sizes)), sizes)[apart]):
+                if sizes[group] > 2:
+                    own = slice(starts[group], starts[group + 1])
+                    leader[own] = item[own][first_of_cluster(sketches[own])]
+            if key[0] == last_key:
+                leader[: starts[1]] = last_leader
+                end = max(end, starts[1])
+            if end:
+                last_key, last_leader = key[end - 1], leader[end - 1]
+            led = np.flatnonzero(leader[:end] != item[:end])
+            yield pa.RecordBatch.from_arrays([pa.array(leader[led]), pa.array(item[led])], names=["leader", "item"])
+            key, item, sketches = key[end:], item[end:], sketches[end:]
+
+    ordered = postings.repartition("key").sortWithinPartitions("key", F.desc("rank"), "item").select("key", "item", "sketch")
+    return ordered.mapInArrow(pairs, "leader long, item long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -137,9 +192,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     job = "near_duplicates"
     rows = materialize(signatures(docs, shingle_words), job)
     same = rows.filter("doc_id is not null and digest is not null").groupBy("digest")
-    sets = materialize(same.agg(F.min(F.struct("doc_id", "item", "n_shingles", "posted")).alias("one")).select("digest", "one.*"), job)
+    sets = materialize(same.agg(F.min(F.struct("doc_id", "item", "n_shingles", "posted", "sketch")).alias("one")).select("digest", "one.*"), job)
     groups = linked_groups(
-        _agreeing(leader_pairs(_prefix_postings(sets)), sets), sets.select("item", F.col("n_shingles").alias("size")), _keyed(docs).select("item", "text"), partial(shingle_sets, width=shingle_words), PERCENT, job
+        cluster_pairs(_postings(sets)), sets.select("item", F.col("n_shingles").alias("size")), _keyed(docs).select("item", "text"), partial(shingle_sets, width=shingle_words), PERCENT, job
     )
     named = materialize(sets.join(groups, "item", "left").select("digest", "doc_id", F.coalesce("component", "item").alias("component")), job)
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

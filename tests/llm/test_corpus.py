@@ -42,6 +42,15 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_near_duplicates_among_strangers_that_share_each_value(spark):
+    # Each pair of words of the two copies also stands in a document of a large group.
+    words = [f"w{i}" for i in range(1500)]
+    strangers = [(10 + i, f"{a} {b} one two three four five six") for i, (a, b) in enumerate(zip(words, words[1:], strict=False))]
+    copies = [(1, " ".join(words)), (2, " ".join([*words[:700], "other", *words[701:]]))]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, copies + strangers), shingle_words=2).collect()}
+    assert got[1] == got[2] == 1 and got[10] != 1
+
+
 def test_repeated_lines(spark):
     left = {r.doc_id: r for r in fuzzy_lines.remove_repeated_lines(table(spark, ODD)).collect()}
     texts = dict(ODD)
