@@ -98,7 +98,8 @@ class SuffixTree:
         total_states = 0
         for d in range(DEPTH + 1):
             on = depth == d
-            contexts, row = np.unique(context[on], return_inverse=True)
+            # The root is there even without any training text.
+            contexts, row = np.unique(context[on], return_inverse=True) if d else (np.zeros(1, np.int64), np.zeros(on.sum(), np.int64))
             table = np.zeros((len(contexts), SYMBOLS))
             np.add.at(table, (row, following[on]), count[on])
             total = table.sum(1, keepdims=True)
@@ -234,7 +235,7 @@ def language_scores(docs: DataFrame, held_out: str = HELD_OUT) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"), part.column("held_out"), part.column("row"),
-                        pa.array(w.counts + 1), pa.array(np.bincount(of, known, n).astype(np.int64)), pa.array(np.bincount(of, log_counts[at], n)),
+                        pa.array(w.counts + 1), pa.array(np.bincount(of, known, n).astype(np.int64)), pa.array(np.bincount(of, log_counts[at], n).astype(float)),
                         pa.array(np.add.reduceat(logs, bounds[:-1])), pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(rare)),
                     ],
                     names=["doc_id", "held_out", "row", "n_tokens", "known", "logs", "score", "rare"],
