@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +31,12 @@ ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
 
 
-def shared_ends(first: list[int], second: list[int]) -> tuple[list[int], list[int], list[int]]:
-    """The ends that two token lists share, in order, and how many tokens of
-    each list lie before them."""
+def shared_ends(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
+    """How many tokens of each list end up to every place where both lists have
+    a token's end, in order."""
     first_at, second_at = dict(zip(first, count(1))), dict(zip(second, count(1)))
     shared = sorted(first_at.keys() & second_at.keys())
-    return shared, [first_at[end] for end in shared], [second_at[end] for end in shared]
+    return list(map(first_at.__getitem__, shared)), list(map(second_at.__getitem__, shared))
 
 
 def joined(strings: pa.Array, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -83,9 +83,9 @@ class Aligner:
         first, second = map(np.concatenate, lists)
         first_ends, second_ends = np.cumsum(self.sizes[0][first]), np.cumsum(self.sizes[1][second])
         text_ends = np.concatenate(([0], first_ends))[bounds[0]]
-        # All texts in a row: each ends in both lists, so no group crosses into the next.
-        shared, before_first, before_second = (np.array(x, np.int64) for x in shared_ends(first_ends.tolist(), second_ends.tolist()))
-        groups = np.searchsorted(shared, text_ends, side="right")
+        found = [shared_ends(first_ends[i:j].tolist(), second_ends[k:m].tolist()) for i, j, k, m in zip(*(x for b in bounds for x in (b[:-1].tolist(), b[1:].tolist())))]
+        groups = np.array([len(x) for x, _ in found])
+        before_first, before_second = (np.fromiter(chain.from_iterable(x), np.int64, groups.sum()) + np.repeat(b[:-1], groups) for x, b in zip(zip(*found), bounds))
         # Tokens of a group overlap wherever nothing ends between them: one link for each stretch from end to end.
         cuts = np.sort(np.concatenate((first_ends, second_ends)), kind="stable")
         cuts = cuts[np.diff(cuts, prepend=0) > 0]
@@ -103,7 +103,7 @@ class Aligner:
         text, at = joined(self.written, order)
         at = at[bounds[0] + bounds[1]]
         return (
-            np.stack([np.diff(bounds[0]), np.diff(bounds[1]), np.diff(groups)]),
+            np.stack([np.diff(bounds[0]), np.diff(bounds[1]), groups]),
             [text[low : max(low, high - 1)].decode() for low, high in zip(at[:-1], at[1:])],
             linked,
         )
