@@ -18,8 +18,8 @@ from tallybook.functions import fiscal_year, iso_week, title_case_tokens, trim_w
 from tallybook.sources.tables import LEDGER_COLUMNS
 
 
-def clean_ledger(ledger: DataFrame) -> DataFrame:
-    """The 23 ledger columns with the nightly rules applied."""
+def clean_ledger(ledger: DataFrame, *others: str) -> DataFrame:
+    """The 23 ledger columns with the nightly rules applied, after ``others``."""
     day = utc_date("sale_at")
     has_day = F.col("sale_at").isNotNull()
     week_missing = F.col("week").isNull() | (F.col("week") == 0)
@@ -30,7 +30,16 @@ def clean_ledger(ledger: DataFrame) -> DataFrame:
         "week": F.when(week_missing & has_day, iso_week(day)).otherwise(F.col("week")).cast("int"),
         "fy": F.when(fy_missing & has_day, fiscal_year(day)).otherwise(F.col("fy")),
     }
-    return ledger.select(*[fixed[c].alias(c) if c in fixed else F.col(c) for c in LEDGER_COLUMNS])
+    return ledger.select(*others, *[fixed[c].alias(c) if c in fixed else F.col(c) for c in LEDGER_COLUMNS])
+
+
+def closed_ledger(rows: DataFrame) -> DataFrame:
+    """Ledger rows and their ``seq`` with the nightly rules applied and each
+    repeated sale held once (see :func:`counted_sales`).  A sale that also has
+    a row without a ``seq`` has none."""
+    clean = clean_ledger(rows, "seq")
+    billed = clean.filter("bill_no is not null").groupBy(*LEDGER_COLUMNS).agg(F.when(F.count("seq") == F.count("*"), F.min("seq")).alias("seq"))
+    return billed.unionByName(clean.filter("bill_no is null"))
 
 
 def counted_sales(ledger: DataFrame) -> DataFrame:

@@ -119,7 +119,8 @@ SLICE_BUCKETS = 20
 
 
 def suppress_duplicates(rows: DataFrame, window_ms: int = DUPLICATE_WINDOW_MS) -> DataFrame:
-    """Mark each row that repeats an earlier accepted row of its key.
+    """``seq``, ``t_ms`` and ``is_duplicate``: whether each row repeats an
+    earlier accepted row of its key.
 
     ``rows`` has ``seq``, ``t_ms`` (arrival in epoch ms), the key columns
     ``dup_store``, ``dup_mrp``, ``dup_qty`` and ``pre_dup`` (already
@@ -155,7 +156,7 @@ def suppress_duplicates(rows: DataFrame, window_ms: int = DUPLICATE_WINDOW_MS) -
         *keys, "bucket", F.when(F.col("is_long"), F.col("accepted_seq")).otherwise(F.col("opening_seq")).alias("accepted_seq")
     )
     return rows.join(decided, [*keys, "bucket"], "left").select(
-        "seq", (F.col("pre_dup") | F.coalesce(F.col("seq") != F.col("accepted_seq"), F.lit(True))).alias("is_duplicate")
+        "seq", "t_ms", (F.col("pre_dup") | F.coalesce(F.col("seq") != F.col("accepted_seq"), F.lit(True))).alias("is_duplicate")
     )
 
 
@@ -235,7 +236,7 @@ def _dedup_input(valid: DataFrame, pre_dup: Column | None = None) -> DataFrame:
 def dedup_submissions(subs: DataFrame) -> DataFrame:
     """``seq, is_duplicate`` for every valid submission."""
     valid = validated(subs).filter(F.col("message").isNull())
-    return suppress_duplicates(_dedup_input(valid))
+    return suppress_duplicates(_dedup_input(valid)).select("seq", "is_duplicate")
 
 
 # ---------------------------------------------------------------------------
@@ -358,7 +359,7 @@ def finish(staged: DataFrame) -> DataFrame:
     return staged.withColumn("status", status).withColumn("message", message).withColumn(
         "bill_no",
         F.when(F.col("status") == "success", F.concat(F.lit("B-"), F.unix_millis("received_at").cast("string"))),
-    ).drop("check", "stage", "is_duplicate", "invalid_request", "pre_dup")
+    ).drop("check", "stage", "is_duplicate", "invalid_request")
 
 
 def with_stored_matches(staged: DataFrame, ledger: DataFrame | None) -> DataFrame:
@@ -382,10 +383,14 @@ def decide(coerced: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     # The staged rows feed the stored-sale match, the fold and the final
     # join; writing them once parses and validates each row a single time
     # and cuts the lineage a lost executor would otherwise replay.
-    staged = with_stored_matches(materialize(stage(coerced), "staged_submissions"), ledger)
-    valid = staged.filter(F.col("stage") == "valid")
-    decided = suppress_duplicates(_dedup_input(valid, F.col("pre_dup")))
-    return finish(staged.join(decided, "seq", "left"))
+    return fold(with_stored_matches(materialize(stage(coerced), "staged_submissions"), ledger))
+
+
+def fold(staged: DataFrame) -> DataFrame:
+    """Receipts for staged rows with ``pre_dup`` (see :func:`finish`)."""
+    staged = staged.withColumn("t_ms", F.unix_millis("received_at"))
+    decided = suppress_duplicates(_dedup_input(staged.filter(F.col("stage") == "valid"), F.col("pre_dup")))
+    return finish(staged.join(decided, ["seq", "t_ms"], "left").drop("t_ms"))
 
 
 def ingest_outcomes(subs: DataFrame) -> DataFrame:
@@ -434,11 +439,11 @@ def accepted_ledger_rows(subs: DataFrame) -> DataFrame:
     return ledger_rows(decide(coerce_fields(subs))).select(*ACCEPTED_COLUMNS)
 
 
-def price_alerts(decided: DataFrame, threshold: float = PRICE_ALERT_THRESHOLD) -> DataFrame:
-    """Accepted sales priced above ``threshold`` per unit: store, style as
-    typed, price and gross total before discount."""
+def price_alerts(decided: DataFrame, threshold: float = PRICE_ALERT_THRESHOLD, keys: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Accepted sales priced above ``threshold`` per unit: ``keys``, store,
+    style as typed, price and gross total before discount."""
     return decided.filter((F.col("status") == "success") & (F.col("mrp") > threshold)).select(
-        "seq",
+        *keys,
         "store_code",
         "style_code",
         F.col("mrp"),

@@ -102,6 +102,14 @@ def store_daily_revenue(ledger: DataFrame) -> DataFrame:
     )
 
 
+def store_days(ledger: DataFrame) -> DataFrame:
+    """Revenue, units and bills per UTC sale day and store code, trimmed and in
+    upper case.  Undated rows and rows without a store form groups of their own."""
+    return ledger.groupBy(utc_date("sale_at").alias("sale_date"), F.upper(trim_ws("store_code")).alias("store_code")).agg(
+        revenue_sum().alias("revenue"), F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("units"), F.count(F.lit(1)).alias("bills")
+    )
+
+
 # DuckDB has no title case; the loader's per-letter-run title case is
 # spelled out with a regex split into letter and non-letter runs.
 LETTER_TITLE_SQL = (

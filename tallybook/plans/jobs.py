@@ -15,11 +15,12 @@ from tallybook.operators import (
 )
 import hashlib
 
-from tallybook.operators import cleanup
+from tallybook.operators import cleanup, recording
 from tallybook.plans import bundle
-from tallybook.sources import export, ledger_store, storage, workbook
+from tallybook.sources import export, storage, workbook
 from tallybook.sources import requests as web
-from tallybook.sources.tables import LEDGER_SCHEMA, REQUEST_SCHEMA, SUBMISSION_SCHEMA, read_table
+from tallybook.sources.ledger_store import SALES_SCHEMA, LedgerStore
+from tallybook.sources.tables import LEDGER_SCHEMA, REQUEST_SCHEMA, SUBMISSION_SCHEMA, read_table, use_utc
 from tallybook.streaming import ledger_feeds, runs, sale_intake
 
 # The fiscal year 2025-26, the default slice of the sliced dashboard cards.
@@ -33,6 +34,12 @@ FORECAST_DAYS = 30
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger table under ``root``, or the ledger as stored now when
+    ``root`` is the folder of a ledger store."""
+    store = LedgerStore(spark, root)
+    if store.exists():
+        use_utc(spark)
+        return store.ledger()
     return read_table(spark, root, "ledger")
 
 
@@ -274,7 +281,11 @@ def recent_duplicate_probe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_outcomes(_subs(spark, root))
+    """Record the submissions in the ledger and answer each one."""
+    subs = _subs(spark, root)
+    store = ledger_store(spark, root, "ingest_outcomes")
+    recording.record(store, ingest.coerce_fields(subs))
+    return recording.receipts(store, subs)
 
 
 def accepted_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -323,9 +334,9 @@ def sheet_history_import(spark: SparkSession, root: str) -> DataFrame:
     sheet = read_table(spark, root, "sheet_export")
     undated = f"{storage.run_folder(spark, 'sheet_history_import')}/undated"
     workbook.undated_rows(sheet).write.mode("errorifexists").parquet(undated)
-    store = ledger_store_path(spark, root, "sheet_history_import")
-    ledger_store.append_batch(cleanup.clean_ledger(workbook.sheet_history(sheet)), store, "history")
-    return ledger_store.read_store(spark, store)
+    store = ledger_store(spark, root, "sheet_history_import")
+    store.rewrite(cleanup.clean_ledger(workbook.sheet_history(sheet)))
+    return store.ledger()
 
 
 def workbook_load(spark: SparkSession, root: str) -> DataFrame:
@@ -339,42 +350,42 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
     return export.read_ledger_csv(spark, folder)
 
 
-def ledger_store_path(spark: SparkSession, root: str, writer: str) -> str:
-    """The folder where ``writer`` appends rows to the ledger stored under
-    ``root``: the same for every run, so reruns find the batches earlier
-    runs wrote."""
+def ledger_store(spark: SparkSession, root: str, job: str) -> LedgerStore:
+    """The store in which ``job`` keeps the ledger of ``root``: the same for
+    every run, so that reruns and later batches find what is recorded.  Its
+    ``folder`` can be the root of any ledger report."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return f"{storage.shared_root(spark)}/tallybook/ledger_appends/{writer}/{tag}"
+    return LedgerStore(spark, f"{storage.shared_root(spark)}/tallybook/ledgers/{job}/{tag}", base=_table_path(root, "ledger"))
 
 
 def record_sale_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Answer every logged request as the sale endpoint would, append the
-    accepted sales to the ledger store and write the price alerts.
-
-    The decided requests are written once; receipts, appended rows and
-    alerts are all read from that table, so the parse, the stored-duplicate
-    join and the fold run a single time.
-    """
-    out = storage.run_folder(spark, "record_sale_requests")
+    """Answer every logged request as the sale endpoint would, and record
+    accepted sales and price alerts in the ledger."""
     reqs = _requests(spark, root)
-    decided = ingest.decide(ingest.coerce_fields(web.requests_as_submissions(reqs)), _ledger(spark, root))
-    decided.write.mode("errorifexists").parquet(f"{out}/decided")
-    done = spark.read.parquet(f"{out}/decided")
-    ledger_store.append_batch(
-        ingest.ledger_rows(done).drop("seq"), ledger_store_path(spark, root, "record_sale_requests"), ledger_store.batch_id(reqs, "w")
-    )
-    ingest.price_alerts(done).write.mode("errorifexists").parquet(f"{out}/price_alerts")
-    return done.select("seq", "status", "message", "bill_no")
+    store = ledger_store(spark, root, "record_sale_requests")
+    recording.record(store, ingest.coerce_fields(web.requests_as_submissions(reqs)), _ledger(spark, root))
+    return recording.receipts(store, reqs)
 
 
 def ledger_append(spark: SparkSession, root: str) -> DataFrame:
-    """Append the accepted submissions as one batch and return the whole
-    ledger read back: base rows plus every appended batch."""
-    subs = _subs(spark, root)
-    store = ledger_store_path(spark, root, "ledger_append")
-    accepted = ingest.ledger_rows(ingest.decide(ingest.coerce_fields(subs))).drop("seq")
-    ledger_store.append_batch(accepted, store, ledger_store.batch_id(subs))
-    return ledger_store.ledger_with_appends(spark, _ledger(spark, root), store)
+    """Append the accepted submissions to the ledger and return all of it."""
+    store = ledger_store(spark, root, "ledger_append")
+    recording.record(store, ingest.coerce_fields(_subs(spark, root)))
+    return store.ledger()
+
+
+def day_close(spark: SparkSession, root: str) -> DataFrame:
+    """Close the trading day: record the submissions, clean the ledger, hold
+    each repeated sale once and store the daily totals of its stores.  Reports
+    given the store's folder as their root then read the closed ledger."""
+    store = ledger_store(spark, root, "day_close")
+    recording.record(store, ingest.coerce_fields(_subs(spark, root)))
+    recorded = store.read("sales", SALES_SCHEMA).drop("version")
+    rows = _ledger(spark, root).withColumn("seq", F.lit(None).cast("long")).unionByName(recorded)
+    store.rewrite(cleanup.closed_ledger(rows))
+    totals = f"{storage.run_folder(spark, 'day_close')}/store_days"
+    measures.store_days(store.ledger()).write.mode("errorifexists").parquet(totals)
+    return spark.read.parquet(totals)
 
 
 def analytics_bundle(spark: SparkSession, root: str) -> DataFrame:
@@ -388,38 +399,25 @@ def _table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _submission_intake(spark: SparkSession, root: str) -> DataFrame:
-    folder = runs.stream_folder(spark, "sale_intake", root)
-    return sale_intake.run_intake(spark, _table_path(root, "submissions"), SUBMISSION_SCHEMA, folder)
-
-
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    decided = _submission_intake(spark, root)
-    sale_intake.write_side_outputs(
-        decided, storage.run_folder(spark, "stream_ingest"), ledger_store_path(spark, root, "stream_ingest"),
-        "stream-ingest",
-    )
-    return sale_intake.receipts(decided)
+    """Record submissions as they arrive; return every receipt so far."""
+    store = ledger_store(spark, root, "stream_ingest")
+    sale_intake.record_stream(spark, _table_path(root, "submissions"), SUBMISSION_SCHEMA, store, f"{store.folder}/checkpoint")
+    return recording.receipts(store)
 
 
 def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
-    decided = _submission_intake(spark, root)
-    return decided.filter(F.col("status").isin("success", "duplicate")).select(
-        "seq", (F.col("status") == "duplicate").alias("is_duplicate")
-    )
+    return sale_intake.dedup_stream(spark, _table_path(root, "submissions"), runs.stream_folder(spark, "sale_dedup", root))
 
 
 def stream_record_requests(spark: SparkSession, root: str) -> DataFrame:
-    folder = runs.stream_folder(spark, "request_intake", root)
-    decided = sale_intake.run_intake(
-        spark, _table_path(root, "web_requests"), REQUEST_SCHEMA, folder,
+    """Record logged requests as they arrive; return every receipt so far."""
+    store = ledger_store(spark, root, "stream_record_requests")
+    sale_intake.record_stream(
+        spark, _table_path(root, "web_requests"), REQUEST_SCHEMA, store, f"{store.folder}/checkpoint",
         as_submissions=web.requests_as_submissions, ledger=_ledger(spark, root),
     )
-    sale_intake.write_side_outputs(
-        decided, storage.run_folder(spark, "stream_record_requests"),
-        ledger_store_path(spark, root, "stream_record_requests"), "stream-requests",
-    )
-    return sale_intake.receipts(decided)
+    return recording.receipts(store)
 
 
 def stream_daily_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,51 +1,119 @@
-"""Appending accepted sales to the stored ledger.
-
-Each writer keeps its accepted sales beside the base ledger, partitioned by
-fiscal year.  A run decides the whole log of submissions again, because a late
-row can turn an accepted sale into a repeat, so it writes a new version of the
-writer's sales and readers take the newest complete one.  A longer log adds
-its new sales only, a withdrawn sale disappears, and a run over the same log
-leaves the same sales.  Older versions stay until the store is tidied up.  Base ledger files are never touched, and a version that a
-failure cut short is never read.
+"""The stored ledger: a base table and everything recorded since.
+
+A store is a folder.  Each change writes its rows under a new version number,
+``<table>/version=<number>``, and then publishes them all at once by adding
+one file to ``log``, which names the versions that count.  Files are never
+changed afterwards: what a stopped run left behind is in no log entry, so
+nobody reads it, and a rerun starts afresh.
+
+Tables:
+
+* ``decisions`` - every submission with its outcome, by month of arrival;
+* ``sales`` - ledger rows of accepted sales, by fiscal year;
+* ``price_alerts`` - accepted sales above the alert price;
+* ``superseded`` - submissions whose rows of earlier versions no longer hold;
+* ``snapshots`` - the whole ledger as a clean-up rewrote it.
+
+Several readers and one writer may use a store at a time; of two writers, the
+second to publish fails and can be run again.
 """
 
 from __future__ import annotations
 
+import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallybook.sources.storage import complete_folders
+from tallybook.sources import storage
 from tallybook.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA
 
+VERSION = T.StructField("version", T.LongType())
+SALES_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), *LEDGER_SCHEMA.fields, VERSION])
+SUPERSEDED_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("received_at", T.TimestampType()), VERSION])
+
+
+class LedgerStore:
+    """The ledger stored in ``folder``, on top of the table at ``base``."""
+
+    def __init__(self, spark: SparkSession, folder: str, base: str | None = None):
+        self.spark, self.folder, self.base = spark, folder.rstrip("/"), base
+
+    def exists(self) -> bool:
+        return storage.path_exists(self.spark, f"{self.folder}/log")
+
+    def state(self) -> dict:
+        """The newest complete log entry: its ``number``, the ``versions`` that
+        count, the ``base`` table and the ``snapshot`` that stands for it."""
+        for name in reversed(storage.file_names(self.spark, f"{self.folder}/log")):
+            text = storage.read_text(self.spark, f"{self.folder}/log/{name}")
+            if text.endswith("}\n"):
+                return json.loads(text)
+        return {"number": 0, "versions": [], "base": self.base, "snapshot": None}
+
+    def publish(self, state: dict, **changes: object) -> None:
+        """Make ``changes`` to ``state`` the current one."""
+        taken = storage.file_names(self.spark, f"{self.folder}/log")
+        newest = self.state()["number"]
+        if newest != state["number"]:
+            raise RuntimeError(f"{self.folder} was changed by another run; run this one again")
+        number = max([newest, *(int(name.split(".")[0]) for name in taken)]) + 1
+        entry = json.dumps(state | changes | {"number": number}) + "\n"
+        storage.write_new_text(self.spark, f"{self.folder}/log/{number:012d}.json", entry)
 
-def batch_id(submissions: DataFrame, prefix: str = "b") -> str:
-    """A name for a batch of submissions (or requests, with another
-    ``prefix``) that depends only on its ``seq`` set."""
-    row = submissions.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.min("seq"), F.lit(0)).alias("lo"),
-        F.coalesce(F.max("seq"), F.lit(0)).alias("hi"),
-        F.coalesce(F.bit_xor(F.xxhash64("seq")), F.lit(0)).alias("h"),
-    ).first()
-    return f"{prefix}{row['lo']}-{row['hi']}-{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
+    def new_version(self, state: dict) -> int:
+        return max([time.time_ns(), *(v + 1 for v in state["versions"])])
 
+    def write(self, table: str, version: int, rows: DataFrame, *partitions: str) -> None:
+        """Write rows under a version that isn't published yet."""
+        rows.write.mode("errorifexists").partitionBy(*partitions).parquet(f"{self.folder}/{table}/version={version}")
 
-def append_batch(rows: DataFrame, store: str, batch: str) -> None:
-    """Store ``rows`` (ledger columns), all accepted sales of the log named
-    ``batch``, as the writer's newest version."""
-    rows.select(*LEDGER_COLUMNS).write.mode("errorifexists").partitionBy("fy").parquet(f"{store}/v{time.time_ns():020d}_{batch}")
+    def _stored(self, table: str, schema: T.StructType, versions: list[int]) -> DataFrame:
+        path = f"{self.folder}/{table}"
+        if not versions or not storage.path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).filter(F.col("version").isin(versions)).select(*schema.names)
 
+    def read(self, table: str, schema: T.StructType, state: dict | None = None) -> DataFrame:
+        """The rows of a table that hold now, with ``version``."""
+        versions = (state or self.state())["versions"]
+        rows = self._stored(table, schema, versions)
+        if len(versions) < 2:
+            return rows
+        # A recorded sale's ts is the arrival of its submission.
+        arrival = "received_at" if "received_at" in schema.names else "ts"
+        gone = self._stored("superseded", SUPERSEDED_SCHEMA, versions).groupBy("seq", F.col("received_at").alias(arrival)).agg(F.max("version").alias("gone"))
+        return rows.join(gone, ["seq", arrival], "left").filter("gone is null or version >= gone").select(*schema.names)
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The writer's accepted sales, in ledger column order."""
-    versions = complete_folders(spark, store)
-    if not versions:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{store}/{versions[-1]}").select(*LEDGER_COLUMNS)
+    def numbered_ledger(self) -> DataFrame:
+        """The ledger with ``seq``, null for sales that this store didn't record."""
+        state = self.state()
+        columns = ["seq", *LEDGER_COLUMNS]
+        sales = self.read("sales", SALES_SCHEMA, state)
+        if state["snapshot"]:
+            # The snapshot holds the sales up to it, less those superseded since.
+            since = [v for v in state["versions"] if v > state["snapshot"]]
+            gone = self._stored("superseded", SUPERSEDED_SCHEMA, since).select("seq", F.col("received_at").alias("ts"))
+            rows = self._stored("snapshots", SALES_SCHEMA, [state["snapshot"]]).join(gone, ["seq", "ts"], "left_anti")
+            sales = sales.filter(F.col("version") > state["snapshot"])
+        elif state["base"]:
+            rows = self.spark.read.parquet(state["base"]).withColumn("seq", F.lit(None).cast("long"))
+        else:
+            return sales.select(*columns)
+        return rows.select(*columns).unionByName(sales.select(*columns))
 
+    def ledger(self) -> DataFrame:
+        """Every sale of the stored ledger, in ledger column order."""
+        return self.numbered_ledger().select(*LEDGER_COLUMNS)
 
-def ledger_with_appends(spark: SparkSession, base: DataFrame, store: str) -> DataFrame:
-    """The base ledger followed by the writer's accepted sales."""
-    return base.select(*LEDGER_COLUMNS).unionByName(read_store(spark, store))
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` (ledger columns, and ``seq`` where recorded here) the
+        ledger from now on.  They may be read from this store: its files stay."""
+        state = self.state()
+        snapshot = self.new_version(state)
+        if "seq" not in rows.columns:
+            rows = rows.withColumn("seq", F.lit(None).cast("long"))
+        self.write("snapshots", snapshot, rows.select("seq", *LEDGER_COLUMNS))
+        self.publish(state, snapshot=snapshot)

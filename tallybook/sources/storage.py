@@ -52,13 +52,32 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def complete_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders under ``path`` whose write was committed, sorted."""
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in the folder ``path``, sorted; none if it doesn't exist."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return []
-    folders = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    return sorted(name for name in folders if path_exists(spark, f"{path}/{name}/_SUCCESS"))
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, which must not exist yet."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -1,180 +1,73 @@
-"""Sale intake as a stream: submissions or logged requests in, receipts,
-ledger rows, rejects and price alerts out.
+"""Sale intake as a stream.
 
-Two chained queries, each with its own checkpoint:
+:func:`record_stream` records each micro-batch of submissions or logged
+requests in a ledger store.  The store already decides a batch together with
+what it holds, so it is the stream's only state: late rows change just the
+sales they touch, and a micro-batch replayed after a stop finds its rows
+recorded and adds nothing.
 
-1. ``stage`` (stateless): every micro-batch is coerced, validated and, when
-   a stored ledger is given, matched against stored sales of the previous
-   three minutes; the staged rows land in a table partitioned by batch id.
-2. ``dedup`` (stateful): the valid staged rows are grouped by store, price
-   and quantity and folded in ``applyInPandasWithState``.  The state of a
-   key keeps the times, sequence numbers and decisions of its rows, so a
-   row stamped earlier than rows already decided is slotted into place and
-   the decisions after it are re-folded; only rows whose decision is new
-   or changed are emitted.  Rows seen again after a replay are ignored by
-   sequence number.
-
-Receipts are the staged rows joined with the newest decision per sequence
-number.  Because late rows can turn an accepted sale into a repeat, the
-ledger rows of the stream are rebuilt from the receipts after each run and
-written as the stream's own batch of the ledger store.
+:func:`dedup_stream` gives the three-minute rule alone, for feeds that keep no
+ledger, with the state described in :mod:`tallybook.streaming.slices`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tallybook.operators import ingest
-from tallybook.sources import ledger_store
-from tallybook.streaming import runs
-
-DECISION_SCHEMA = T.StructType(
-    [T.StructField("seq", T.LongType()), T.StructField("is_duplicate", T.BooleanType())]
-)
-# Per-key state: parallel arrays ordered by (time, seq).
-FOLD_STATE = T.StructType(
-    [
-        T.StructField("t_ms", T.ArrayType(T.LongType())),
-        T.StructField("seq", T.ArrayType(T.LongType())),
-        T.StructField("pre_dup", T.ArrayType(T.BooleanType())),
-        T.StructField("dup", T.ArrayType(T.BooleanType())),
-    ]
-)
-
 
-def fold_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a key's new rows into its state, re-fold from the earliest new
-    row and emit the decisions that are new or changed."""
-    new = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq")
-    old = None
-    if state.exists:
-        t_ms, seq, pre, dup = state.get
-        old = pd.DataFrame(
-            {
-                "t_ms": np.asarray(t_ms, dtype=np.int64),
-                "seq": np.asarray(seq, dtype=np.int64),
-                "pre_dup": np.asarray(pre, dtype=bool),
-                "dup": np.asarray(dup, dtype=bool).astype(np.int8),
-            }
-        )
-        new = new[~new["seq"].isin(old["seq"])]
-    if new.empty:
-        return
-    fresh = pd.DataFrame(
-        {
-            "t_ms": new["t_ms"].to_numpy(dtype=np.int64),
-            "seq": new["seq"].to_numpy(dtype=np.int64),
-            "pre_dup": new["pre_dup"].to_numpy(dtype=bool),
-            "dup": np.full(len(new), -1, dtype=np.int8),
-        }
-    )
-    rows = fresh if old is None else pd.concat([old, fresh], ignore_index=True)
-    rows = rows.sort_values(["t_ms", "seq"], kind="mergesort")
-    times = rows["t_ms"].to_numpy()
-    stored = rows["pre_dup"].to_numpy()
-    before = rows["dup"].to_numpy()
-    start = int(np.argmax(before < 0))
-    accepted = np.flatnonzero(before[:start] == 0)
-    last = int(times[accepted[-1]]) if accepted.size else None
-    after = before.copy()
-    for i in range(start, len(times)):
-        if stored[i] or (last is not None and times[i] - last < ingest.DUPLICATE_WINDOW_MS):
-            after[i] = 1
-        else:
-            after[i] = 0
-            last = int(times[i])
-    changed = after != before
-    state.update((times.tolist(), rows["seq"].tolist(), stored.tolist(), after.astype(bool).tolist()))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy()[changed], "is_duplicate": after[changed].astype(bool)})
+from tallybook.operators import ingest, recording
+from tallybook.sources.ledger_store import LedgerStore
+from tallybook.sources.tables import SUBMISSION_SCHEMA
+from tallybook.streaming import runs, slices
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DECISION_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("is_duplicate", T.BooleanType())])
 
-def _staged_schema(spark: SparkSession, prepare: Callable[[DataFrame, int], DataFrame], source: T.StructType):
-    return prepare(spark.createDataFrame([], source), 0).schema
 
-
-def run_intake(
+def record_stream(
     spark: SparkSession,
     source_path: str,
     source_schema: T.StructType,
-    folder: str,
+    store: LedgerStore,
+    checkpoint: str,
     *,
     as_submissions: Callable[[DataFrame], DataFrame] | None = None,
     ledger: DataFrame | None = None,
     max_files: int | None = None,
-) -> DataFrame:
-    """Bring the intake stream up to date and return every receipt so far:
-    the coerced fields plus ``status``, ``message`` and ``bill_no``.
+) -> None:
+    """Bring the store up to date with the source and stop.
 
     ``as_submissions`` turns source rows into submissions (for logged
-    requests); ``ledger`` is the stored ledger that earlier sales are
-    matched against.
+    requests); ``ledger`` is a stored ledger whose sales also count as earlier
+    ones.
     """
-    staged_path, decided_path = f"{folder}/staged", f"{folder}/decisions"
-
-    cached: list[DataFrame] = []
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+    def write(batch: DataFrame, batch_id: int) -> None:
         subs = as_submissions(batch) if as_submissions else batch
-        staged = ingest.stage(ingest.coerce_fields(subs))
-        if ledger is not None:
-            # Parse the micro-batch once: the stored-sale match and the
-            # join back both read the cached rows.
-            staged = staged.persist()
-            cached.append(staged)
-        return ingest.with_stored_matches(staged, ledger)
-
-    def release() -> None:
-        while cached:
-            cached.pop().unpersist()
+        recording.record(LedgerStore(batch.sparkSession, store.folder, store.base), ingest.coerce_fields(subs), ledger)
 
     source = runs.table_stream(spark, source_path, source_schema, max_files)
-    runs.run_until_caught_up(
-        source.writeStream.foreachBatch(runs.versioned_writer(staged_path, prepare, release)),
-        f"{folder}/checkpoints/stage",
-    )
-
-    staged_schema = _staged_schema(spark, prepare, source_schema)
-    release()
-    staged_stream = runs.table_stream(
-        spark, staged_path, T.StructType(staged_schema.fields + [T.StructField(runs.VERSION, T.LongType())])
-    )
-    valid = staged_stream.filter(F.col("stage") == "valid").select(
-        "seq",
-        F.unix_millis("received_at").alias("t_ms"),
-        F.col("store_code").alias("dup_store"),
-        F.col("mrp").alias("dup_mrp"),
-        F.col("qty").alias("dup_qty"),
-        "pre_dup",
-    )
-    decisions = valid.groupBy(*ingest.KEY_COLUMNS).applyInPandasWithState(
-        fold_key, DECISION_SCHEMA, FOLD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    runs.run_until_caught_up(
-        decisions.writeStream.outputMode("append").foreachBatch(runs.versioned_writer(decided_path)),
-        f"{folder}/checkpoints/dedup",
-    )
-
-    staged = runs.read_versions(spark, staged_path, staged_schema).drop(runs.VERSION)
-    newest = runs.latest(runs.read_versions(spark, decided_path, DECISION_SCHEMA), ["seq"], ["is_duplicate"])
-    return ingest.finish(staged.join(newest, "seq", "left"))
-
-
-def receipts(decided: DataFrame) -> DataFrame:
-    return decided.select("seq", "status", "message", "bill_no")
-
-
-def write_side_outputs(decided: DataFrame, out: str, store: str, stream_batch: str) -> None:
-    """Rejects with their message and price alerts under ``out``; the
-    stream's accepted sales as the newest version in the ledger store."""
-    decided.filter(F.col("status").isin("error", "duplicate")).select(
-        "seq", "received_at", "status", "message", "store_code", "style_code", "mrp", "qty"
-    ).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    ingest.price_alerts(decided).write.mode("errorifexists").parquet(f"{out}/price_alerts")
-    ledger_store.append_batch(ingest.ledger_rows(decided).drop("seq"), store, ledger_store.batch_id(decided, stream_batch))
+    runs.run_until_caught_up(source.writeStream.foreachBatch(write), checkpoint)
+
+
+def dedup_stream(spark: SparkSession, source_path: str, folder: str, max_files: int | None = None) -> DataFrame:
+    """Bring the decisions under ``folder`` up to date with the submissions
+    and return them: ``seq, is_duplicate`` for every valid one."""
+    subs = runs.table_stream(spark, source_path, SUBMISSION_SCHEMA, max_files)
+    valid = ingest.validated(subs).filter("message is null").select("seq", F.unix_millis("received_at").alias("t_ms"), "store_code", "mrp", "qty")
+    # The processor starts in a Python process that may not find this package.
+    cloudpickle.register_pickle_by_value(slices)
+    fold = slices.RepeatedSales(ingest.DUPLICATE_WINDOW_MS)
+    decisions = valid.groupBy("store_code", "mrp", "qty").transformWithStateInPandas(fold, DECISION_SCHEMA, "append", "None")
+    provider = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        runs.run_until_caught_up(decisions.writeStream.outputMode("append").foreachBatch(runs.versioned_writer(f"{folder}/decisions")), f"{folder}/checkpoint")
+    finally:
+        spark.conf.set(STATE_PROVIDER, provider)
+    return runs.latest(runs.read_versions(spark, f"{folder}/decisions", DECISION_SCHEMA), ["seq"], ["is_duplicate"])

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tallybook.operators import cleanup, forecast, inventory, measures, periods, ranking, summary_page
-from tallybook.sources import ledger_store, requests, workbook
+from tallybook.sources import requests, workbook
 from tallybook.sources.tables import LEDGER_SCHEMA
 
 
@@ -61,16 +61,6 @@ def test_empty_series_has_no_forecast(spark):
     assert out.count() == 0 and out.columns[1] == "forecast_revenue"
 
 
-def test_longer_log_and_withdrawn_sale(spark, tmp_path):
-    store, empty = str(tmp_path / "store"), ledger(spark)
-    ledger_store.append_batch(ledger(spark, *[sale("2025-05-02", bill_no=str(i), fy="2025-26") for i in range(4)]), store, "a")
-    longer = ledger(spark, *[sale("2025-05-02", bill_no=str(i), fy="2024-25" if i == 0 else "2025-26") for i in range(6) if i != 3])
-    for _ in range(2):
-        ledger_store.append_batch(longer, store, "b")
-        stored = ledger_store.ledger_with_appends(spark, empty, store).collect()
-        assert sorted((r.bill_no, r.fy) for r in stored) == [("0", "2024-25"), *((i, "2025-26") for i in "1245")]
-
-
 @pytest.mark.parametrize(
     ("query", "value", "bad"),
     [("mrp=100%+cotton", None, True), ("mrp&mrp=5", "", False), ("mrp=a%20b+c", "a b c", False), ("mrp=%2", None, True), ("x=1", None, False)],

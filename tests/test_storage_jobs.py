@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from conftest import norm
 from tallybook.operators import anomalies, brands, cleanup, forecast, ingest, inventory, ranking
 from tallybook.plans import bundle, jobs
-from tallybook.sources import export, ledger_store, workbook
+from tallybook.sources import export, workbook
 from tallybook.sources.tables import LEDGER_COLUMNS, read_table
 
 SPACE = r"[\s   -     　]"
@@ -144,27 +144,6 @@ def test_csv_export_round_trip(spark, data_dir, tmp_path):
     assert blank_is_null(back.collect()) == blank_is_null(data.collect())
 
 
-def test_ledger_append_is_rerunnable(spark, data_dir, tmp_path):
-    root = f"{data_dir}/odd"
-    subs = read_table(spark, root, "submissions")
-    base = read_table(spark, root, "ledger")
-    accepted = ingest.ledger_rows(ingest.decide(ingest.coerce_fields(subs))).drop("seq")
-    store = str(tmp_path / "appends")
-    batch = ledger_store.batch_id(subs)
-    assert batch == ledger_store.batch_id(subs.orderBy(F.rand()))
-    # A first attempt that stopped after writing part of the batch.
-    ledger_store.append_batch(accepted.limit(10), store, batch)
-    ledger_store.append_batch(accepted, store, batch)
-    once = ledger_store.ledger_with_appends(spark, base, store).collect()
-    ledger_store.append_batch(accepted, store, batch)
-    twice = ledger_store.ledger_with_appends(spark, base, store).collect()
-    expected = multiset(base.collect()) + multiset(accepted.collect())
-    assert multiset(once) == expected
-    assert multiset(twice) == expected
-    fys = {p.name for p in max((tmp_path / "appends").iterdir()).glob("fy=*")}
-    assert fys == {f"fy={r.fy}" for r in accepted.select("fy").distinct().collect()}
-
-
 @pytest.mark.parametrize("switched_off", [False, True])
 def test_analytics_bundle_counts(spark, data_dir, tmp_path, switched_off):
     sheet = read_table(spark, f"{data_dir}/odd", "sheet_export")

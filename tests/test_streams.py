@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import random
 import shutil
 
 import pandas as pd
@@ -15,10 +16,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from tallybook.operators import alerts, ingest
+from tallybook.operators import alerts, ingest, recording
 from tallybook.sources import requests as web
-from tallybook.sources.tables import LEDGER_SCHEMA, REQUEST_SCHEMA, SUBMISSION_SCHEMA, read_table
-from tallybook.streaming import ledger_feeds, sale_intake
+from tallybook.sources.ledger_store import LedgerStore
+from tallybook.sources.tables import REQUEST_SCHEMA, SUBMISSION_SCHEMA, read_table
+from tallybook.streaming import ledger_feeds, sale_intake, slices
 
 PARTS = 5
 
@@ -54,56 +56,66 @@ def odd(data_dir):
 def test_submission_stream_equals_batch(spark, odd, tmp_path):
     subs = read_table(spark, odd, "submissions")
     parts = write_parts(subs, "seq", str(tmp_path / "parts"))
-    src = tmp_path / "src"
-    decided = feed(
+    src, store = tmp_path / "src", LedgerStore(spark, str(tmp_path / "store"))
+    feed(
         spark, parts, src,
-        lambda: sale_intake.run_intake(spark, str(src), SUBMISSION_SCHEMA, str(tmp_path / "s"), max_files=1),
-    )
-    assert rows_of(sale_intake.receipts(decided)) == rows_of(ingest.ingest_outcomes(subs))
-    stream_dedup = decided.filter(F.col("status").isin("success", "duplicate")).select(
-        "seq", (F.col("status") == "duplicate").alias("is_duplicate")
-    )
-    assert rows_of(stream_dedup) == rows_of(ingest.dedup_submissions(subs))
-    assert rows_of(ingest.ledger_rows(decided).drop("seq")) == rows_of(
-        ingest.ledger_rows(ingest.decide(ingest.coerce_fields(subs))).drop("seq")
+        lambda: sale_intake.record_stream(spark, str(src), SUBMISSION_SCHEMA, store, str(tmp_path / "ck"), max_files=1),
     )
+    decided = ingest.decide(ingest.coerce_fields(subs))
+    assert rows_of(recording.receipts(store)) == rows_of(ingest.ingest_outcomes(subs))
+    assert rows_of(store.ledger()) == rows_of(ingest.ledger_rows(decided).drop("seq"))
+    assert rows_of(recording.price_alerts(store)) == rows_of(ingest.price_alerts(decided))
+    assert recording.rejects(store).count() == decided.filter("status in ('error', 'duplicate')").count()
+
+
+def test_dedup_stream_equals_batch(spark, odd, tmp_path):
+    subs = read_table(spark, odd, "submissions")
+    parts = write_parts(subs, "seq", str(tmp_path / "parts"))
+    src = tmp_path / "src"
+    got = feed(spark, parts, src, lambda: sale_intake.dedup_stream(spark, str(src), str(tmp_path / "s"), max_files=1))
+    assert rows_of(got) == rows_of(ingest.dedup_submissions(subs))
 
 
 def test_request_stream_equals_batch(spark, odd, tmp_path):
     reqs = read_table(spark, odd, "web_requests")
     ledger = read_table(spark, odd, "ledger")
     parts = write_parts(reqs, "seq", str(tmp_path / "parts"))
-    src = tmp_path / "src"
-    decided = feed(
+    src, store = tmp_path / "src", LedgerStore(spark, str(tmp_path / "store"))
+    feed(
         spark, parts, src,
-        lambda: sale_intake.run_intake(
-            spark, str(src), REQUEST_SCHEMA, str(tmp_path / "s"),
+        lambda: sale_intake.record_stream(
+            spark, str(src), REQUEST_SCHEMA, store, str(tmp_path / "ck"),
             as_submissions=web.requests_as_submissions, ledger=ledger, max_files=1,
         ),
     )
     batch = ingest.decide(ingest.coerce_fields(web.requests_as_submissions(reqs)), ledger)
-    assert rows_of(sale_intake.receipts(decided)) == rows_of(sale_intake.receipts(batch))
-
-
-def test_fold_revises_on_late_rows():
-    class State:
-        exists = False
-        get = None
-
-        def update(self, v):
-            self.exists, self.get = True, v
-
-    st = State()
-    first = pd.DataFrame({"seq": [2], "t_ms": [100_000], "pre_dup": [False]})
-    out1 = list(sale_intake.fold_key((), iter([first]), st))[0]
-    assert out1.to_dict("list") == {"seq": [2], "is_duplicate": [False]}
-    # A made-up row stamped 60 s earlier arrives later: it is now the
-    # accepted one and the first row becomes its repeat.
-    late = pd.DataFrame({"seq": [3], "t_ms": [40_000], "pre_dup": [False]})
-    out2 = list(sale_intake.fold_key((), iter([late]), st))[0]
-    assert sorted(zip(out2["seq"], out2["is_duplicate"])) == [(2, True), (3, False)]
-    # Seeing a row again changes nothing.
-    assert list(sale_intake.fold_key((), iter([late]), st)) == []
+    assert rows_of(recording.receipts(store)) == rows_of(batch.select("seq", "status", "message", "bill_no"))
+
+
+def test_slices_fold_like_one_list():
+    # Made-up arrivals of one key over three hours, dealt out in random order.
+    made = random.Random(4)
+    window = ingest.DUPLICATE_WINDOW_MS
+    times = sorted(made.randrange(3 * slices.SLICE_MS) for _ in range(400))
+    times += [slices.SLICE_MS - 1, slices.SLICE_MS, slices.SLICE_MS + window - 1, slices.SLICE_MS + window]
+    rows = list(enumerate(times))
+    expected, last = {}, None
+    for seq, t in sorted(rows, key=lambda r: (r[1], r[0])):
+        expected[seq] = last is not None and t - last < window
+        last = last if expected[seq] else t
+    made.shuffle(rows)
+    state, opened, decided = {}, [], {}
+    for low in range(0, len(rows), 7):
+        new = pd.DataFrame(rows[low : low + 7], columns=["seq", "t_ms"])
+        for _ in range(2):
+            # A replayed batch changes nothing.
+            changed = slices.fold_slices(new, window, state.get, state.__setitem__)
+            decided |= changed
+        assert changed == {}
+    assert decided == expected
+    # A late row in the first slice opens that one and, at most, the next.
+    slices.fold_slices(pd.DataFrame({"seq": [999], "t_ms": [5]}), window, lambda n: opened.append(n) or state.get(n), state.__setitem__)
+    assert set(opened) <= {-1, 0, 1}
 
 
 def test_ledger_feeds_equal_batch(spark, odd, tmp_path):
