@@ -244,13 +244,24 @@ def dedup_submissions(subs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _day_spans(rows: DataFrame) -> list[tuple[int, int]]:
+    """The runs of UTC days on which ``rows`` arrived, in microseconds: one
+    entry for each gap in the calendar, however many rows there are."""
+    day = 86_400_000_000
+    spans: list[tuple[int, int]] = []
+    for (number,) in rows.select(F.floor(F.unix_micros("received_at") / F.lit(day)).alias("day")).distinct().orderBy("day").collect():
+        start = spans.pop()[0] if spans and spans[-1][1] == number * day else number * day
+        spans.append((start, (number + 1) * day))
+    return spans
+
+
 def stored_matches(valid: DataFrame, ledger: DataFrame, window_us: int = DUPLICATE_WINDOW_MS * 1000) -> DataFrame:
     """Stored ledger sales matching each valid row on trimmed store code,
     price and quantity with ``ts`` in ``(received_at - 3 min, received_at]``.
 
     Returns ``seq, matched_rows, latest_match`` for rows with a match.  The
-    scan of the ledger is limited to the time range of the valid rows, and
-    only sales near a valid row of the same key go on to the match.  Both
+    scan of the ledger is limited to the days of the valid rows, so one old
+    request adds a day to it and not all days since; only sales near a valid row of the same key go on to the match.  Both
     sides are unioned and bucketed by time; each ledger row is also copied
     into the next bucket, so a range frame over ``(key, bucket)`` sees every
     candidate without forming pairs and without ordering a whole key in one
@@ -265,11 +276,9 @@ def stored_matches(valid: DataFrame, ledger: DataFrame, window_us: int = DUPLICA
         F.unix_micros("received_at").alias("t_us"),
         F.lit(0).alias("is_stored"),
     ).withColumn("bucket", F.floor(F.col("t_us") / F.lit(w)).cast("long"))
-    span = valid.agg(F.min(F.unix_micros("received_at")).alias("low"), F.max(F.unix_micros("received_at")).alias("high")).first()
-    if span["low"] is None:
-        in_span = F.lit(False)
-    else:
-        in_span = (F.col("ts") > F.timestamp_micros(F.lit(span["low"] - w))) & (F.col("ts") <= F.timestamp_micros(F.lit(span["high"])))
+    in_span = F.lit(False)
+    for start, end in _day_spans(valid):
+        in_span |= (F.col("ts") > F.timestamp_micros(F.lit(start - w))) & (F.col("ts") <= F.timestamp_micros(F.lit(end - 1)))
     wanted = lookups.select("k_store", "k_mrp", "k_qty", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"))).alias("home"))
     stored = (
         ledger.filter(in_span)

@@ -211,6 +211,10 @@ def forecast_next_week(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_next_week(forecast.sales_forecast(_ledger(spark, root), days_ahead=FORECAST_DAYS))
 
 
+def store_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.store_forecasts(_ledger(spark, root), FORECAST_DAYS)
+
+
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts of past months beside actual revenue; the accuracy of each
     cutoff is written next to them."""

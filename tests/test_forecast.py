@@ -94,3 +94,24 @@ def test_backtest_covers_about_four_days_in_five(spark):
     assert all(r.mean_absolute_error < 0.05 * 5000 for r in scores)
     assert forecast.backtest(ledger.filter("day < '2024-06-01'")).isEmpty()
     tested.unpersist()
+
+
+def test_store_forecasts_keep_steady_stores_and_add_up(spark):
+    # Made-up stores: one with a trend and a weekly cycle, a noisy one, one that opened late and sells on few days.
+    rng = random.Random(11)
+    rows = []
+    for i in range(450):
+        d = START + dt.timedelta(days=i)
+        rows.append((d, " a-1", truth(d)))
+        rows.append((d, "B-2", abs(rng.gauss(4000.0, 2500.0))))
+        if i > 400 and i % 5 == 0:
+            rows.append((d, "C-3", 300.0))
+    rows += [(None, "B-2", 9.0), (START, None, 9.0)]
+    ledger = spark.createDataFrame([(d, s, Decimal(v).quantize(Decimal("0.01"))) for d, s, v in rows], "day date, store_code string, bill_val decimal(18,2)")
+    out = forecast.store_forecasts(ledger.withColumn("sale_at", F.col("day").cast("timestamp")), 30).collect()
+    assert len(out) == 4 * 30 and all(0 <= r.lower_bound <= r.forecast_revenue <= r.upper_bound for r in out)
+    by = {(r.store_code, r.sale_date): r.forecast_revenue for r in out}
+    days = [START + dt.timedelta(days=i) for i in range(450, 480)]
+    assert all(abs(by[None, d] - sum(by[s, d] for s in ("A-1", "B-2", "C-3"))) < 0.03 for d in days)
+    assert sum(abs(by["A-1", d] / truth(d) - 1) for d in days) / 30 < 0.05
+    assert forecast.store_forecasts(ledger.limit(0).withColumn("sale_at", F.col("day").cast("timestamp"))).collect() == []

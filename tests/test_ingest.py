@@ -170,3 +170,10 @@ def test_stored_matches_by_hand(spark):
         if n:
             expected[i] = n
     assert got == expected
+
+
+def test_old_request_adds_one_day_to_the_ledger_scan(spark):
+    rows = spark.sql("SELECT timestamp_seconds(s) AS received_at FROM VALUES (0), (86399), (86400), (864000) t(s)")
+    day = 86_400_000_000
+    assert ingest._day_spans(rows) == [(0, 2 * day), (10 * day, 11 * day)]
+    assert ingest._day_spans(rows.limit(0)) == []
