@@ -183,3 +183,22 @@ SELECT *, CASE WHEN days_remaining < 7 THEN '{MASTER_CRITICAL}' WHEN days_remain
                ELSE '{MASTER_OK}' END AS stock_status
 FROM ({STOCK_DAYS_REMAINING_SQL})
 """
+
+
+def unsold_stock(ledger: DataFrame, stock_master: DataFrame) -> DataFrame:
+    """Styles with units left and no sale in the last eight dates of sales:
+    units left, the last sale date and the days since then, both null for a
+    style that never sold on a known date."""
+    sold = ledger.groupBy(style_key().alias("style_code")).agg(
+        F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("total_units_sold"), F.max(utc_date("sale_at")).alias("last_sale_date")
+    )
+    opening = stock_master.groupBy(style_key().alias("style_code")).agg(F.max("opening_stock").cast("int").alias("opening_stock"))
+    stock = (
+        opening.join(sold, "style_code", "left")
+        .withColumn("total_units_sold", F.coalesce("total_units_sold", F.lit(0).cast("long")))
+        .withColumn("units_left", F.col("opening_stock") - F.col("total_units_sold"))
+        .withColumn("days_unsold", F.date_diff(ledger.agg(F.max(utc_date("sale_at"))).scalar(), "last_sale_date"))
+    )
+    return stock.filter((F.col("units_left") > 0) & (F.col("days_unsold").isNull() | (F.col("days_unsold") > VELOCITY_DAYS))).select(
+        "style_code", "opening_stock", "total_units_sold", "units_left", "last_sale_date", "days_unsold"
+    )

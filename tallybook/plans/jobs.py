@@ -15,7 +15,7 @@ from tallybook.operators import (
 )
 import hashlib
 
-from tallybook.operators import cleanup, recording
+from tallybook.operators import cleanup, corrections, recording
 from tallybook.plans import bundle
 from tallybook.sources import export, storage, workbook
 from tallybook.sources import requests as web
@@ -193,6 +193,10 @@ def stock_status(spark: SparkSession, root: str) -> DataFrame:
     return inventory.stock_status(_ledger(spark, root), read_table(spark, root, "stock_master"))
 
 
+def unsold_stock(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.unsold_stock(_ledger(spark, root), read_table(spark, root, "stock_master"))
+
+
 # Cohorts.
 def store_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.store_cohorts(_ledger(spark, root))
@@ -331,6 +335,18 @@ def ledger_repeat_repair(spark: SparkSession, root: str) -> DataFrame:
     return cleanup.repeated_sales(counted)
 
 
+def ledger_audit(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.ledger_audit(_ledger(spark, root))
+
+
+def missing_price_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ledger with usual prices in place of missing ones as a new
+    snapshot; return the sales that had none."""
+    priced = storage.materialize(corrections.with_usual_prices(_ledger(spark, root)), "missing_price_repair")
+    corrections.priced_ledger(priced).write.mode("errorifexists").parquet(f"{storage.run_folder(spark, 'missing_price_repair')}/ledger")
+    return corrections.missing_prices(priced)
+
+
 def sheet_history_import(spark: SparkSession, root: str) -> DataFrame:
     """Store the sheet's history as rows of the ledger and return them read
     back. A rerun replaces what an earlier one stored. Rows without a readable
