@@ -7,20 +7,19 @@ they wire together live in :mod:`tallybook.operators`.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators import (
-    alerts, anomalies, brands, cohorts, forecast, ingest, inventory, measures, periods, ranking, summary_page,
+    alerts, anomalies, brands, cleanup, cohorts, corrections, forecast, ingest, inventory, measures, periods, ranking, recording, summary_page,
 )
-import hashlib
-
-from tallybook.operators import cleanup, corrections, recording
 from tallybook.plans import bundle
 from tallybook.sources import export, storage, workbook
 from tallybook.sources import requests as web
 from tallybook.sources.ledger_store import SALES_SCHEMA, LedgerStore
-from tallybook.sources.tables import LEDGER_SCHEMA, REQUEST_SCHEMA, SUBMISSION_SCHEMA, read_table, use_utc
+from tallybook.sources.tables import REQUEST_SCHEMA, SUBMISSION_SCHEMA, read_table, use_utc
 from tallybook.streaming import ledger_feeds, runs, sale_intake
 
 # The fiscal year 2025-26, the default slice of the sliced dashboard cards.

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import norm
-from tallybook.operators import anomalies, brands, cleanup, forecast, ingest, inventory, ranking
+from tallybook.operators import anomalies, brands, cleanup, forecast, inventory, ranking
 from tallybook.plans import bundle, jobs
 from tallybook.sources import export, workbook
 from tallybook.sources.tables import LEDGER_COLUMNS, read_table
