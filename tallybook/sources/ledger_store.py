@@ -2,7 +2,7 @@
 
 A store is a folder.  Each change writes its rows under a new version number,
 ``<table>/version=<number>``, and then publishes them all at once by adding
-one file to ``log``, which names the versions that count.  Files are never
+one file to ``ledger_log``, which names the versions that count.  Files are never
 changed afterwards: what a stopped run left behind is in no log entry, so
 nobody reads it, and a rerun starts afresh.
 
@@ -42,26 +42,26 @@ class LedgerStore:
         self.spark, self.folder, self.base = spark, folder.rstrip("/"), base
 
     def exists(self) -> bool:
-        return storage.path_exists(self.spark, f"{self.folder}/log")
+        return storage.path_exists(self.spark, f"{self.folder}/ledger_log")
 
     def state(self) -> dict:
         """The newest complete log entry: its ``number``, the ``versions`` that
         count, the ``base`` table and the ``snapshot`` that stands for it."""
-        for name in reversed(storage.file_names(self.spark, f"{self.folder}/log")):
-            text = storage.read_text(self.spark, f"{self.folder}/log/{name}")
+        for name in reversed(storage.file_names(self.spark, f"{self.folder}/ledger_log")):
+            text = storage.read_text(self.spark, f"{self.folder}/ledger_log/{name}")
             if text.endswith("}\n"):
                 return json.loads(text)
         return {"number": 0, "versions": [], "base": self.base, "snapshot": None}
 
     def publish(self, state: dict, **changes: object) -> None:
         """Make ``changes`` to ``state`` the current one."""
-        taken = storage.file_names(self.spark, f"{self.folder}/log")
+        taken = storage.file_names(self.spark, f"{self.folder}/ledger_log")
         newest = self.state()["number"]
         if newest != state["number"]:
             raise RuntimeError(f"{self.folder} was changed by another run; run this one again")
         number = max([newest, *(int(name.split(".")[0]) for name in taken)]) + 1
         entry = json.dumps(state | changes | {"number": number}) + "\n"
-        storage.write_new_text(self.spark, f"{self.folder}/log/{number:012d}.json", entry)
+        storage.write_new_text(self.spark, f"{self.folder}/ledger_log/{number:012d}.json", entry)
 
     def new_version(self, state: dict) -> int:
         return max([time.time_ns(), *(v + 1 for v in state["versions"])])

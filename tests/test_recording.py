@@ -63,7 +63,7 @@ def test_only_published_rows_count(spark, tmp_path):
     state = store.state()
     # A run that stopped after writing part of its rows, and one that stopped while publishing.
     store.write("sales", store.new_version(state), spark.read.parquet(f"{tmp_path}/sales").drop("version"), "fy")
-    (tmp_path / "log" / "000000000002.json").write_text('{"number": 2, "versi')
+    (tmp_path / "ledger_log" / "000000000002.json").write_text('{"number": 2, "versi')
     assert store.state() == state and store.ledger().count() == 1
     record(store, submission(2, "11:00:00"))
     assert store.ledger().count() == 2
