@@ -3,20 +3,23 @@
 A text is scanned as it stands. Then a worklist unwraps what it holds: percent
 escapes, Unicode escapes, base64 and compressed data. Every decoded layer is
 scanned and unwrapped in turn until nothing new appears; layers seen before at
-the same place are skipped, so a cycle ends. Each layer knows where its characters come from, and
-a secret is reported at its place in the original text.
+the same place are skipped, so a cycle ends.
+
+Decoded bytes stay bytes: a layer has one character for each, so compressed
+data inside other data is unwrapped too, and unreadable bytes around a secret
+don't hide it. Each layer knows where its characters come from, and a secret is
+reported at its place in the original text.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
 from collections.abc import Iterator
 from hashlib import sha256
-from urllib.parse import unquote_to_bytes
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +35,19 @@ KINDS = (
 ORDER = {kind: i for i, (kind, *_) in enumerate(KINDS)}
 ASSIGN_HINT = re.compile(r"(?ai)passw|secret|token|api_?key")
 
-PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+# Escapes of an escape sign, however many, belong to the character at their end.
+PERCENT = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+UNICODE = re.compile(r"\\(?:u005[Cc]|x5[Cc])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
+# The shortest secret has 14 characters, which take 19 in base64. Long data is
+# often wrapped into lines.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{19,}(?:\r?\n[A-Za-z0-9+/_-]+)*")
+IN_BASE64 = re.compile(r"[/_\n-]")
+STANDARD = str.maketrans("-_", "+/", "\r\n")
+COMPRESSED = re.compile("\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 
-Span = tuple[int, int]
-Layer = tuple[str, list[Span] | None]
+#: Start and end in the original text of each character of a layer.
+Places = tuple[np.ndarray, np.ndarray]
+Layer = tuple[str, Places]
 
 
 def matches(text: str) -> Iterator[tuple[str, int, int]]:
@@ -50,72 +60,71 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, m.start(), m.end()
 
 
-def _origin(where: list[Span] | None, start: int, end: int) -> Span:
-    return (start, end) if where is None else (where[start][0], where[end - 1][1])
-
-
-def _inflated(data: bytes) -> bytes:
-    """What gzip or zlib data holds; other data as it is."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+def _unescaped(text: str, where: Places, pattern: re.Pattern) -> Iterator[Layer]:
+    """The whole layer with its escapes replaced by a character each."""
+    spans = np.array([m.span() for m in pattern.finditer(text)], np.int64)
+    if not len(spans):
+        return
+    first, last = spans[:, 0], spans[:, 1] - 1
+    ends = where[1].copy()
+    ends[first] = ends[last]
+    dropped = np.zeros(len(text) + 1, np.int64)
+    dropped[first + 1] += 1
+    dropped[last + 1] -= 1
+    kept = np.cumsum(dropped)[:-1] == 0
+    yield pattern.sub(lambda m: chr(int(m[m.lastindex], 16)), text), (where[0][kept], ends[kept])
+
+
+def _decoded(text: str, where: Places) -> Iterator[Layer]:
+    """What each run of base64 holds. A run may begin with other text, such as
+    the folders of a URL, so it is read from each of its first four characters."""
+    for m in BASE64.finditer(text):
+        run = m[0].translate(STANDARD)
+        at = np.arange(*m.span())
+        if len(run) < len(m[0]):
+            at = at[[c not in "\r\n" for c in m[0]]]
+        for skip in range(4 if IN_BASE64.search(m[0]) else 1):
+            size = len(run) - skip
+            size -= size % 4 == 1
+            data = binascii.a2b_base64(run[skip : skip + size] + "=" * (-size % 4))
+            # Three bytes stand in four characters.
+            char = skip + np.arange(len(data)) * 4 // 3
+            yield data.decode("latin-1"), (where[0][at[char]], where[1][at[char + 1]])
+
+
+def _inflated(text: str, where: Places) -> Iterator[Layer]:
+    """What gzip and zlib data in the layer holds."""
+    if not COMPRESSED.search(text):
+        return
+    data, done = memoryview(text.encode("latin-1", "replace")), 0
+    for m in COMPRESSED.finditer(text):
+        if m.start() < done:
+            continue
+        stream = zlib.decompressobj(47)
         try:
-            return zlib.decompressobj(47).decompress(data)
+            inner = stream.decompress(data[m.start() :])
         except zlib.error:
-            pass
-    return data
-
-
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
-
-
-def _unescaped(text: str, where: list[Span] | None, pattern: re.Pattern, decode) -> Iterator[Layer]:
-    """The whole layer with its escapes replaced."""
-    out, origin, at = [], [], 0
-    for m in pattern.finditer(text):
-        new = decode(m[0])
-        if new is None:
             continue
-        out += [text[at : m.start()], new]
-        origin += [_origin(where, i, i + 1) for i in range(at, m.start())] + [_origin(where, *m.span())] * len(new)
-        at = m.end()
-    if out:
-        yield "".join([*out, text[at:]]), origin + [_origin(where, i, i + 1) for i in range(at, len(text))]
-
-
-def _characters(escapes: str) -> str | None:
-    codes = [int(a or b, 16) for a, b in re.findall(r"\\u(.{4})|\\x(..)", escapes)]
-    try:
-        return b"".join(c.to_bytes(2, "big") for c in codes).decode("utf-16-be")
-    except UnicodeDecodeError:
-        return None
-
-
-def unwrapped(text: str, where: list[Span] | None) -> Iterator[Layer]:
-    """The layers directly inside this one."""
+        end = len(data) - len(stream.unused_data)
+        if stream.eof:  # otherwise chance bytes may have passed for a beginning
+            done = end
+        if inner:
+            place = where[0][m.start()], where[1][end - 1]
+            yield inner.decode("latin-1"), tuple(np.broadcast_to(x, len(inner)) for x in place)
+
+
+def unwrapped(text: str, where: Places | None = None) -> Iterator[Layer]:
+    """The layers directly inside this one, which is the original by default."""
+    if where is None:
+        if "%" not in text and "\\" not in text and not BASE64.search(text):
+            return
+        where = np.arange(len(text)), np.arange(1, len(text) + 1)
     if "%" in text:
-        yield from _unescaped(text, where, PERCENT, lambda x: unquote_to_bytes(x).decode(errors="replace"))
+        yield from _unescaped(text, where, PERCENT)
     if "\\" in text:
-        yield from _unescaped(text, where, UNICODE, _characters)
-    for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-        except binascii.Error:
-            continue
-        inner = _readable(plain := _inflated(data))
-        if inner is None:
-            continue
-        if plain is data and inner.isascii():  # three bytes stand in four characters
-            places = [(m.start() + i * 4 // 3, min(m.end(), m.start() + i * 4 // 3 + 2)) for i in range(len(inner))]
-            yield inner, [_origin(where, *p) for p in places]
-        else:
-            yield inner, [_origin(where, *m.span())] * len(inner)
+        yield from _unescaped(text, where, UNICODE)
+    yield from _decoded(text, where)
+    yield from _inflated(text, where)
 
 
 def secrets_in(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
@@ -126,16 +135,16 @@ def secrets_in(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, i
         return x[0], ORDER[x[2]], x[1]
 
     base = sorted(((a, b, kind) for kind, a, b in matches(text)), key=place)
-    found, seen, work = set(base), {(text, 0, len(text))}, list(unwrapped(text, None))
+    found, seen, work = set(base), {(text, 0, len(text))}, list(unwrapped(text))
     while work:
         layer, where = work.pop()
-        key = layer, where[0][0], where[-1][1]
+        key = layer, int(where[0][0]), int(where[1][-1])
         if key in seen:
             continue
         seen.add(key)
         for kind, start, end in matches(layer):
-            a, b = _origin(where, start, end)
-            if not any(k == kind and x <= a and b <= y for x, y, k in found):
+            a, b = int(where[0][start]), int(where[1][end - 1])
+            if (a, b, kind) not in found and not any(k == kind and x <= a and b <= y for x, y, k in found):
                 found.add((a, b, kind))
         work += unwrapped(layer, where)
     return base, sorted(found, key=place)

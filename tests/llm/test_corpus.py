@@ -5,9 +5,12 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import os
 import random
 import re
+import zlib
+from urllib.parse import quote
 
 import pytest
 from tokenizers import Tokenizer
@@ -126,12 +129,60 @@ def test_language_scores(spark):
 HIDDEN = "password=hunter22hunter"
 
 
-@pytest.mark.parametrize("text", [base64.b64encode(HIDDEN.encode()).decode(), base64.b64encode(base64.b64encode(gzip.compress(HIDDEN.encode()))).decode(), HIDDEN.replace("=", "%3D"), "".join(f"\\u{ord(c):04x}" for c in HIDDEN)])
+def in_base64(data: bytes) -> str:
+    return base64.b64encode(data).decode()
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        in_base64(HIDDEN.encode()),
+        in_base64(b"token=abcdefgh"),
+        in_base64(base64.b64encode(gzip.compress(HIDDEN.encode()))),
+        in_base64(gzip.compress(gzip.compress(HIDDEN.encode()))),
+        base64.encodebytes(zlib.compress((prose(90) + HIDDEN).encode())).decode(),
+        HIDDEN.replace("=", "%3D"),
+        HIDDEN.replace("=", "%2525253D"),
+        quote(quote(in_base64(HIDDEN.encode()), safe=""), safe=""),
+        "".join(f"\\u{ord(c):04x}" for c in HIDDEN),
+    ],
+)
 def test_hidden_secrets(text):
     base, every = secret_scan.secrets_in(f"see {text} here")
     assert not base and [(a, kind) for a, _, kind in every] == [(4, "assign")]
 
 
+def test_hidden_secret_after_other_text():
+    folders = "https://x.example/a/bc/"
+    _, every = secret_scan.secrets_in(f"{folders}{in_base64(HIDDEN.encode())}/edit")
+    assert [a for a, _, _ in every] == [len(folders)]
+    # Unreadable bytes stand in front of the secret.
+    assert len(secret_scan.secrets_in(in_base64(b"\xff\x00\x01 " + HIDDEN.encode()))[1]) == 1
+
+
+def test_long_chains_of_escapes_end():
+    assert secret_scan.secrets_in("%" + "25g" * 100_000 + "\\" + "u005c" * 100_000) == ([], [])
+
+
+def test_open_secrets_match_a_plain_scan(spark):
+    # Made-up fragments of credentials.
+    bits = ["password", "API_KEY", "apikey", '"', "'", " ", "=", ":", "abcdefgh", "x1", "AKIA", "ABCDEFGH2345", "deadbeef", "0123456789abcdef", "é", "ſecret", "\n"]
+    texts = [(i, "".join(PROSE.choices(bits, k=25))) for i in range(300)] + [(900, None), (901, "")]
+    kinds = {
+        "assign": r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": "(AKIA[A-Z0-9]+)",
+        "hex": "([0-9a-f]+)",
+    }
+    least = {"assign": 8, "access": 16, "hex": 32}
+    for r in secret_scan.secret_spans(table(spark, texts)).collect():
+        text = dict(texts)[r.doc_id] or ""
+        found = [(m.start(), i, m.end(), k) for i, k in enumerate(kinds) for m in re.finditer(kinds[k], text) if len(m[1]) >= least[k]]
+        joined = ",".join(f"{k}:{a}:{b}" for a, _, b, k in sorted(found))
+        assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(x[3] == k for x in found) for k in kinds]
+        assert set(filter(None, joined.split(","))) <= set(r.spans.split(","))
+
+
 def test_every_place_of_a_hidden_secret():
     code = base64.b64encode(HIDDEN.encode()).decode()
     _, every = secret_scan.secrets_in(f"{code} and {code} or {code}")
