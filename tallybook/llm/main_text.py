@@ -2,16 +2,16 @@
 
 A page is a row of text blocks. A classifier prices each block as content and
 as boilerplate from its tags, names, links and length. Blocks next to each
-other, and blocks under the same element, pay for being labelled differently.
-The cheapest labelling is a minimum cut between two terminals, found by
-maximum flow.
+other, and blocks under the same element, pay for being labelled differently,
+so a short paragraph goes with the long ones around it. The cheapest labelling
+is a minimum cut between two terminals, found by maximum flow.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,7 +28,7 @@ TOKEN = re.compile(
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -36,28 +36,31 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BOILERPLATE_TAGS = frozenset("nav header footer aside form button dialog menu head".split())
 CONTENT_TAGS = frozenset("article main".split())
 # Words in a class, id or role that name a part around the article.
-BOILERPLATE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disclaimer
-    disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo
-    promotion reader related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar
-    widget""".split()
+COMMENT_NAMES = frozenset("comment comments disqus reply replies respond".split())
+BOILERPLATE_NAMES = COMMENT_NAMES | frozenset(
+    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs consent cookie cookies copyright disclaimer footer gdpr header
+    login masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promotion reader related
+    search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split()
 )
 
 # Prices in the classifier: evidence for content is positive.
-PRIOR = 0.5
+PRIOR = 0.3
 IN_CONTENT = 3.0
 IN_BOILERPLATE = -9.0
-ALL_LINKS = -3.0
+ALL_LINKS = -2.0
 PER_WORD, MOST_WORDS = 0.04, 50
 NEXT_BLOCK = 0.3
 SAME_PARENT = 0.6
+#: Capacities below this are rounding errors.
+EXACT = 1e-9
 
 
 @dataclass
 class Block:
-    """A run of text between block-level tags."""
+    """A run of text between block-level tags. Blocks of the same ``around``
+    stand in elements next to each other, such as the paragraphs of a section."""
 
-    parent: int
+    around: int
     in_content: bool
     in_boilerplate: bool
     parts: list[str] = field(default_factory=list)
@@ -68,39 +71,68 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _names_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in BOILERPLATE_TAGS:
-        return True
-    if not attributes:
-        return False
-    for m in ATTRIBUTE.finditer(attributes):
-        if m[1].lower() == "hidden" or m[1].lower() == "aria-hidden" and (m[2] or m[3] or m[4]) == "true":
-            return True
-        if BOILERPLATE_NAMES.intersection(x.lower() for x in NAME_PART.findall(m[2] or m[3] or m[4] or "")):
-            return True
-    return False
+@dataclass(frozen=True)
+class Element:
+    """An open element, with what it takes over from those around it."""
+
+    tag: str = ""
+    number: int = 0
+    around: int = 0
+    in_content: bool = False
+    #: In a part that is never the article: by its tag, hidden, or comments.
+    never: bool = False
+    #: In a part whose name speaks against it.
+    named: bool = False
+
+    def inner(self, tag: str, attributes: str, number: int) -> Element:
+        """The element that opens inside this one.
+
+        A header inside an article holds its title. Names on the page's body,
+        on an article and on what holds an article speak of the layout or the
+        subject, so they don't count there; those of comments do.
+        """
+        never = self.never or tag in BOILERPLATE_TAGS and not (self.in_content and tag == "header")
+        words: set[str] = set()
+        for m in ATTRIBUTE.finditer(attributes):
+            name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
+            if name == "hidden" or name == "aria-hidden" and value == "true":
+                never = True
+            elif name in ("class", "id", "role"):
+                words.update(x.lower() for x in NAME_PART.findall(value))
+        if tag in ("html", "body"):
+            words.clear()
+        never = never or not COMMENT_NAMES.isdisjoint(words)
+        named = tag not in CONTENT_TAGS and (self.named or not BOILERPLATE_NAMES.isdisjoint(words))
+        own = (self.number, self.around) if tag in INLINE else (number, self.number)
+        return Element(tag, *own, self.in_content or tag in CONTENT_TAGS, never, named)
 
 
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order. Unclosed elements end with the
     element around them; a paragraph ends where the next one starts."""
-    # Open elements: tag, number, inside an article, inside boilerplate.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    stack, open_tags = [Element()], Counter()
     found: list[Block] = []
-    fresh, number, links, at = True, 0, 0, 0
+    fresh, number, at = True, 0, 0
 
     def text(part: str) -> None:
         nonlocal fresh
         if fresh:
             if not part.strip():
                 return
-            block = next(x for x in reversed(stack) if x[0] not in INLINE)
-            found.append(Block(block[1], stack[-1][2], stack[-1][3]))
+            of = stack[-1]
+            found.append(Block(of.around, of.in_content, of.never or of.named))
             fresh = False
         found[-1].parts.append(part)
-        if links:
+        if open_tags["a"]:
             found[-1].linked += len(part)
 
+    def close(tag: str) -> None:
+        while open_tags[tag]:
+            last = stack.pop().tag
+            open_tags[last] -= 1
+            if last == tag:
+                break
+
     for m in TOKEN.finditer(page):
         if m.start() > at:
             text(page[at : m.start()])
@@ -111,18 +143,13 @@ def blocks_of(page: str) -> list[Block]:
         if tag not in INLINE:
             fresh = True
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            close(tag)
         elif tag not in VOID:
-            if tag == "p" and any(x[0] == "p" for x in stack[-3:]):
-                del stack[next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == "p") :]
+            if tag == "p" and any(x.tag == "p" for x in stack[-3:]):
+                close("p")
             number += 1
-            _, _, content, boilerplate = stack[-1]
-            # A header inside an article holds its title.
-            bad = _names_boilerplate(tag, m[4]) and not (content and tag == "header")
-            stack.append((tag, number, content or tag in CONTENT_TAGS, boilerplate or bad))
-        links = sum(x[0] == "a" for x in stack) if tag == "a" or m[2] else links
+            stack.append(stack[-1].inner(tag, m[4], number))
+            open_tags[tag] += 1
     if at < len(page):
         text(page[at:])
     return found
@@ -130,47 +157,64 @@ def blocks_of(page: str) -> list[Block]:
 
 def evidence(block: Block, text: str) -> float:
     """How much the classifier takes a block for content."""
-    score = PRIOR - 1 + PER_WORD * min(MOST_WORDS, text.count(" ") + 1)
+    score = PRIOR + PER_WORD * min(MOST_WORDS, text.count(" ") + 1)
     score += ALL_LINKS * min(1.0, block.linked / max(1, len(text)))
     return score + IN_CONTENT * block.in_content + IN_BOILERPLATE * block.in_boilerplate
 
 
 def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source. A positive gain is the capacity from
-    the source, a negative one that to the sink; edges hold in both ways."""
-    n = len(gains)
-    source, sink = n, n + 1
-    to, room, of = [], [], [[] for _ in range(n + 2)]
-
-    def connect(a: int, b: int, there: float, back: float) -> None:
-        of[a].append(len(to))
-        of[b].append(len(to) + 1)
-        to.extend((b, a))
-        room.extend((there, back))
-
-    for i, gain in enumerate(gains):
-        connect(*((source, i) if gain >= 0 else (i, sink)), abs(gain), 0.0)
+    the source, a negative one that to the sink; edges hold in both ways.
+
+    A node whose gain outweighs all its edges is settled at once, and its edges
+    become gains of its neighbours. Only the nodes left, short runs on most
+    pages, take part in the flow.
+    """
+    gains = list(gains)
+    room: list[dict[int, float]] = [{} for _ in gains]
     for a, b, cost in edges:
-        connect(a, b, cost, cost)
-    while True:
-        came = {source: -1}
-        queue = deque([source])
-        while queue and sink not in came:
-            node = queue.popleft()
-            for e in of[node]:
-                if room[e] > 1e-9 and to[e] not in came:
-                    came[to[e]] = e
-                    queue.append(to[e])
-        if sink not in came:
-            return [i in came for i in range(n)]
-        path, node = [], sink
-        while node != source:
-            path.append(came[node])
-            node = to[came[node] ^ 1]
-        least = min(room[e] for e in path)
-        for e in path:
-            room[e] -= least
-            room[e ^ 1] += least
+        room[a][b] = room[b][a] = room[a].get(b, 0.0) + cost
+    with_source: list[bool | None] = [None] * len(gains)
+    work = list(range(len(gains)))
+    while work:
+        node = work.pop()
+        if with_source[node] is not None or abs(gains[node]) < sum(room[node].values()):
+            continue
+        with_source[node] = gains[node] > 0
+        for other, cost in room[node].items():
+            gains[other] += cost if gains[node] > 0 else -cost
+            del room[other][node]
+            work.append(other)
+        room[node] = {}
+
+    # Each source node sends its gain to the nearest nodes that lead to the sink.
+    for start in range(len(gains)):
+        while with_source[start] is None and gains[start] > EXACT:
+            came, queue, end = {start: start}, deque([start]), None
+            while queue and end is None:
+                node = queue.popleft()
+                for other, left in room[node].items():
+                    if left > EXACT and other not in came and with_source[other] is None:
+                        came[other] = node
+                        queue.append(other)
+                        if gains[other] < -EXACT:
+                            end = other
+                            break
+            if end is None:  # nothing reached from here leads to the sink
+                for node in came:
+                    with_source[node] = True
+                break
+            path = [end]
+            while path[-1] != start:
+                path.append(came[path[-1]])
+            steps = list(zip(path[1:], path, strict=False))
+            flow = min(gains[start], -gains[end], *(room[a][b] for a, b in steps))
+            for a, b in steps:
+                room[a][b] -= flow
+                room[b][a] += flow
+            gains[start] -= flow
+            gains[end] += flow
+    return [bool(x) for x in with_source]
 
 
 def main_text(page: str) -> str:
@@ -182,9 +226,9 @@ def main_text(page: str) -> str:
     edges = [(i - 1, i, NEXT_BLOCK) for i in range(1, len(found))]
     last: dict[int, int] = {}
     for i, (b, _) in enumerate(found):
-        if b.parent in last:
-            edges.append((last[b.parent], i, SAME_PARENT))
-        last[b.parent] = i
+        if b.around in last:
+            edges.append((last[b.around], i, SAME_PARENT))
+        last[b.around] = i
     return " ".join(t for (_, t), keep in zip(found, minimum_cut(gains, edges), strict=True) if keep)
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -99,6 +100,30 @@ def test_main_text(wrap):
     assert main_text.main_text(page) == "Head&line One bold line. Two."
 
 
+@pytest.mark.parametrize("page", ["<body class='has-sidebar'><article>{}</article>", "<article class='social-science'>{}</article>", "<div class='reader'><article>{}</article></div>", "<main style='overflow:hidden'>{}</main>", "<body id=search>{}"])
+def test_names_around_an_article(page):
+    assert main_text.main_text(page.format("<p>One.<p>Two.")) == "One. Two."
+
+
+def test_the_cut_keeps_a_link_between_paragraphs():
+    long = f"<p>{prose(40)}</p>"
+    link = "<p><a href=x>The report</a></p>"
+    assert "The report" in main_text.main_text(f"<div>{long}{link}{long}</div>")
+    assert main_text.main_text(f"<div>{link}{link}{link}</div>") == ""
+
+
+def test_minimum_cut_is_the_cheapest_labelling():
+    for _ in range(300):
+        n = PROSE.randint(1, 7)
+        gains = [PROSE.randint(-6, 6) + 0.5 for _ in range(n)]
+        edges = [(a, b, float(PROSE.randint(1, 4))) for a in range(n) for b in range(a) if PROSE.random() < 0.4]
+
+        def cost(labels):
+            return sum(abs(g) for g, x in zip(gains, labels, strict=True) if x != (g > 0)) + sum(c for a, b, c in edges if labels[a] != labels[b])
+
+        assert cost(main_text.minimum_cut(gains, edges)) == pytest.approx(min(map(cost, itertools.product((False, True), repeat=n))))
+
+
 def test_pages(spark):
     html = "<article><p>Text</p></article>"
     pages = spark.createDataFrame([(3, "u", html), (1, None, html), (2, "u v", None), (4, "u", "é\r\n\r\nx")], "page_id long, url string, html string")
