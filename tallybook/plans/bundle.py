@@ -4,14 +4,18 @@ The export is loaded and cleaned once and written as a table, so the five
 analyses start from stored rows rather than re-reading and re-parsing the
 text, and a lost executor re-reads files instead of replaying the parse.
 Each analysis is written as its own named table; results with no rows are
-removed again and not listed.
+removed again and not listed.  The analyses run side by side, so one that waits
+for its last tasks leaves no executor idle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallybook.operators import anomalies, brands, forecast, inventory, ranking
@@ -56,13 +60,16 @@ def run_bundle(
     steps.append((RANKING_TABLE, lambda: ranking.store_ranking(ledger)))
     steps.append((INVENTORY_TABLE, lambda: inventory.inventory_depletion(ledger)))
 
-    written = []
-    for name, make in steps:
-        path = f"{out}/{name}"
-        make().write.mode("errorifexists").parquet(path)
-        n = spark.read.parquet(path).count()
-        if n:
-            written.append((name, n))
-        else:
+    def write(step: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
+        """Write one analysis and count its rows on the way."""
+        name, make = step
+        path, seen = f"{out}/{name}", Observation()
+        make().observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        rows = seen.get["rows"]
+        if not rows:
             remove_own_folder(spark, path)
-    return spark.createDataFrame(written, SUMMARY_SCHEMA)
+        return name, rows
+
+    with ThreadPoolExecutor(len(steps)) as pool:
+        counts = list(pool.map(inheritable_thread_target(spark)(write), steps))
+    return spark.createDataFrame([c for c in counts if c[1]], SUMMARY_SCHEMA)

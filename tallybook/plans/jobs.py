@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators import (
-    alerts, anomalies, brands, cleanup, cohorts, corrections, forecast, ingest, inventory, measures, periods, ranking, recording, summary_page,
+    alerts, anomalies, brands, cleanup, cohorts, corrections, daily_totals, forecast, ingest, inventory, measures, periods, ranking, recording, summary_page,
 )
 from tallybook.plans import bundle
 from tallybook.sources import export, storage, workbook
@@ -56,10 +56,16 @@ def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    if (store := LedgerStore(spark, root)).exists():
+        use_utc(spark)
+        return daily_totals.daily_revenue(daily_totals.current(store))
     return measures.daily_revenue(_ledger(spark, root))
 
 
 def store_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    if (store := LedgerStore(spark, root)).exists():
+        use_utc(spark)
+        return daily_totals.store_daily_revenue(daily_totals.current(store))
     return measures.store_daily_revenue(_ledger(spark, root))
 
 
@@ -393,6 +399,16 @@ def ledger_append(spark: SparkSession, root: str) -> DataFrame:
     return store.ledger()
 
 
+def stored_day_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Record the submissions and bring the stored daily totals up to date:
+    revenue, units and bills by day, retailer and store.  A next batch sums
+    only the days it changes."""
+    store = ledger_store(spark, root, "stored_day_totals")
+    recording.record(store, ingest.coerce_fields(_subs(spark, root)))
+    daily_totals.refresh(store)
+    return daily_totals.current(store)
+
+
 def day_close(spark: SparkSession, root: str) -> DataFrame:
     """Close the trading day: record the submissions, clean the ledger, hold
     each repeated sale once and store the daily totals of its stores.  Reports

@@ -12,7 +12,8 @@ Tables:
 * ``sales`` - ledger rows of accepted sales, by fiscal year;
 * ``price_alerts`` - accepted sales above the alert price;
 * ``superseded`` - submissions whose rows of earlier versions no longer hold;
-* ``snapshots`` - the whole ledger as a clean-up rewrote it.
+* ``snapshots`` - the whole ledger as a clean-up rewrote it;
+* ``day_totals`` - revenue, units and bills by day, retailer and store.
 
 Several readers and one writer may use a store at a time; of two writers, the
 second to publish fails and can be run again.
@@ -70,7 +71,8 @@ class LedgerStore:
         """Write rows under a version that isn't published yet."""
         rows.write.mode("errorifexists").partitionBy(*partitions).parquet(f"{self.folder}/{table}/version={version}")
 
-    def _stored(self, table: str, schema: T.StructType, versions: list[int]) -> DataFrame:
+    def stored(self, table: str, schema: T.StructType, versions: list[int]) -> DataFrame:
+        """The rows that the given versions wrote, whether or not they hold now."""
         path = f"{self.folder}/{table}"
         if not versions or not storage.path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
@@ -79,24 +81,24 @@ class LedgerStore:
     def read(self, table: str, schema: T.StructType, state: dict | None = None) -> DataFrame:
         """The rows of a table that hold now, with ``version``."""
         versions = (state or self.state())["versions"]
-        rows = self._stored(table, schema, versions)
+        rows = self.stored(table, schema, versions)
         if len(versions) < 2:
             return rows
         # A recorded sale's ts is the arrival of its submission.
         arrival = "received_at" if "received_at" in schema.names else "ts"
-        gone = self._stored("superseded", SUPERSEDED_SCHEMA, versions).groupBy("seq", F.col("received_at").alias(arrival)).agg(F.max("version").alias("gone"))
+        gone = self.stored("superseded", SUPERSEDED_SCHEMA, versions).groupBy("seq", F.col("received_at").alias(arrival)).agg(F.max("version").alias("gone"))
         return rows.join(gone, ["seq", arrival], "left").filter("gone is null or version >= gone").select(*schema.names)
 
-    def numbered_ledger(self) -> DataFrame:
+    def numbered_ledger(self, state: dict | None = None) -> DataFrame:
         """The ledger with ``seq``, null for sales that this store didn't record."""
-        state = self.state()
+        state = state or self.state()
         columns = ["seq", *LEDGER_COLUMNS]
         sales = self.read("sales", SALES_SCHEMA, state)
         if state["snapshot"]:
             # The snapshot holds the sales up to it, less those superseded since.
             since = [v for v in state["versions"] if v > state["snapshot"]]
-            gone = self._stored("superseded", SUPERSEDED_SCHEMA, since).select("seq", F.col("received_at").alias("ts"))
-            rows = self._stored("snapshots", SALES_SCHEMA, [state["snapshot"]]).join(gone, ["seq", "ts"], "left_anti")
+            gone = self.stored("superseded", SUPERSEDED_SCHEMA, since).select("seq", F.col("received_at").alias("ts"))
+            rows = self.stored("snapshots", SALES_SCHEMA, [state["snapshot"]]).join(gone, ["seq", "ts"], "left_anti")
             sales = sales.filter(F.col("version") > state["snapshot"])
         elif state["base"]:
             rows = self.spark.read.parquet(state["base"]).withColumn("seq", F.lit(None).cast("long"))
@@ -104,9 +106,9 @@ class LedgerStore:
             return sales.select(*columns)
         return rows.select(*columns).unionByName(sales.select(*columns))
 
-    def ledger(self) -> DataFrame:
+    def ledger(self, state: dict | None = None) -> DataFrame:
         """Every sale of the stored ledger, in ledger column order."""
-        return self.numbered_ledger().select(*LEDGER_COLUMNS)
+        return self.numbered_ledger(state).select(*LEDGER_COLUMNS)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` (ledger columns, and ``seq`` where recorded here) the

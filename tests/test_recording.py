@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from tallybook.operators import cleanup, ingest, measures, recording
+from tallybook.operators import cleanup, daily_totals, ingest, measures, recording
 from tallybook.plans import jobs
 from tallybook.sources.ledger_store import LedgerStore
 from tallybook.sources.tables import LEDGER_COLUMNS, SUBMISSION_SCHEMA, read_table
@@ -90,6 +90,43 @@ def test_day_close_after_each_batch_equals_one_over_all(spark, data_dir, tmp_pat
     assert rows_of(jobs.brand_totals(spark, store.folder)) == rows_of(measures.brand_totals(closed))
 
 
+def test_day_totals_follow_the_ledger(spark, data_dir, tmp_path):
+    base = f"{data_dir}/odd/ledger.parquet"
+    store = LedgerStore(spark, str(tmp_path), base)
+
+    def check():
+        ledger = store.ledger()
+        assert rows_of(daily_totals.current(store)) == rows_of(daily_totals.day_totals(ledger))
+        assert rows_of(jobs.daily_revenue(spark, store.folder)) == rows_of(measures.daily_revenue(ledger))
+        assert rows_of(jobs.store_daily_revenue(spark, store.folder)) == rows_of(measures.store_daily_revenue(ledger))
+
+    record(store, submission(1, "10:00:00"), submission(2, "10:02:00"))
+    check()
+    daily_totals.refresh(store)
+    check()
+    # A late row takes one sale back and makes another count; an invalid one changes nothing.
+    record(store, submission(3, "09:58:00"), submission(4, "12:00:00", retailer=""))
+    check()
+    daily_totals.refresh(store)
+    number = store.state()["number"]
+    daily_totals.refresh(store)
+    assert store.state()["number"] == number
+    recording.compact(store)
+    assert store.state()["totals"]["versions"] == store.state()["versions"]
+    check()
+    store.rewrite(store.numbered_ledger().filter("bill_val > 0"))
+    check()
+
+
+def test_a_next_batch_sums_only_its_days(spark, data_dir, tmp_path):
+    store = LedgerStore(spark, str(tmp_path), f"{data_dir}/odd/ledger.parquet")
+    record(store, submission(1, "10:00:00"))
+    daily_totals.refresh(store)
+    record(store, submission(2, "11:00:00"))
+    plan = daily_totals.current(store)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(sale_at,2025-05-02" in plan and "LessThan(sale_at,2025-05-03" in plan
+
+
 def test_store_days_groups_spellings_and_missing_keys(spark):
     at = dt.datetime(2025, 5, 2, 23, 30, tzinfo=dt.timezone.utc)
     rows = [(at, " s-1 ", 5, 2), (at, "S-1", None, None), (None, "S-1", 7, 1), (at, None, 1, 1), (None, None, None, None)]
