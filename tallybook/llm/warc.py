@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import groupby
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.fs
@@ -36,6 +38,12 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def open_folder(uri: str) -> tuple[pa.fs.FileSystem, str]:
+    """The file system of a folder and the folder's path on it. Hadoop's names
+    for S3 are understood."""
+    return pa.fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         payloads = batch.column("html").cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -105,32 +113,38 @@ def records_in(stream: Iterator[bytes]) -> Iterator[bytes]:
         raise ValueError(f"the archive ends inside a record, after {len(held)} bytes")
 
 
-def inflate(data: bytes) -> Iterator[bytes]:
-    """The content of gzip data, one member or several."""
-    while data:
-        unpack = zlib.decompressobj(31)
-        while data and not unpack.eof:
-            yield unpack.decompress(data, READ_BYTES)
-            data = unpack.unconsumed_tail or unpack.unused_data
-        if not unpack.eof:
-            yield unpack.flush()
+def inflate(archive: BinaryIO) -> Iterator[bytes]:
+    """The content of a gzip file, one member or several, in parts of bounded
+    size however large the file is."""
+    unpack, data = zlib.decompressobj(31), b""
+    while data or (data := archive.read(READ_BYTES)):
+        if unpack.eof:
+            unpack = zlib.decompressobj(31)
+        yield unpack.decompress(data, READ_BYTES)
+        data = unpack.unused_data if unpack.eof else unpack.unconsumed_tail
+    if not unpack.eof:
+        yield unpack.flush()
 
 
 def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite archives under ``source`` with a member per record in ``target``.
 
-    Returns the index: file, offset, size. Each source file is read once, by
-    one task; the writer bounds the records in a file.
+    Returns the index: file, offset, size. Each source file is read once, in
+    parts, by one task; the writer bounds the records in a file.
     """
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = pa.fs.FileSystem.from_uri(target)
+        archives, streams = open_folder(source)
+        store, folder = open_folder(target)
         store.create_dir(folder, recursive=True)
         for batch in batches:
-            for content in batch.column("content"):
+            for stream in batch.column("stream").to_pylist():
                 name, places, at = f"{uuid.uuid4().hex}.warc.gz", [], 0
-                with store.open_output_stream(f"{folder}/{name}", compression=None) as out:
-                    for record in records_in(inflate(content.as_py())):
+                with (
+                    archives.open_input_stream(f"{streams}/{stream}", compression=None) as archive,
+                    store.open_output_stream(f"{folder}/{name}", compression=None) as out,
+                ):
+                    for record in records_in(inflate(archive)):
                         pack = zlib.compressobj(6, zlib.DEFLATED, 31)
                         member = pack.compress(record) + pack.flush()
                         out.write(member)
@@ -142,7 +156,8 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
                 )
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source)
-    return materialize(files.select("content").mapInArrow(rewrite, "file string, offset long, size long"), "warc")
+    names = files.select(F.element_at(F.split("path", "/"), -1).alias("stream"))
+    return materialize(names.mapInArrow(rewrite, "file string, offset long, size long"), "warc")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
@@ -151,7 +166,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     response are those of the payload that was read."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = pa.fs.FileSystem.from_uri(folder)
+        store, root = open_folder(folder)
         for batch in batches:
             rows = []
             for name, places in groupby(batch.to_pylist(), key=lambda r: r["file"]):
@@ -178,7 +193,7 @@ def archive_pages(pages: DataFrame) -> DataFrame:
 
     Null html is an empty payload, a null url leaves its header out. Among
     equal payloads the smallest page_id is the response; rows that repeat both
-    page_id and html are one record.
+    page_id and html are a record each, all of the same type.
     """
     folder = run_folder(pages.sparkSession, "warc")
     write_single_stream(pages, f"{folder}/streams")
