@@ -7,9 +7,9 @@ from decimal import Decimal
 
 import pytest
 
-from tallybook.operators import cleanup, forecast, inventory, measures, periods, ranking, summary_page
+from tallybook.operators import brands, cleanup, cohorts, forecast, ingest, inventory, measures, periods, ranking, summary_page
 from tallybook.sources import requests, workbook
-from tallybook.sources.tables import LEDGER_SCHEMA
+from tallybook.sources.tables import LEDGER_SCHEMA, SUBMISSION_SCHEMA
 
 
 def ledger(spark, *rows):
@@ -120,3 +120,58 @@ def test_sheet_history_under_its_own_headings(spark):
     assert (r.retailer_name, r.week, r.fy, r.mrp, r.qty, r.discount, r.bill_val) == ("O'brien's Outlet", 7, "2025-26", 0, 1, 0, Decimal("10.50"))
     assert r.sale_at == dt.datetime(2025, 5, 5) and r.ts == dt.datetime(2025, 5, 5, 10, 30)
     assert workbook.undated_rows(sheet).count() == 1
+
+
+def test_stores_of_equal_revenue_share_a_rank(spark):
+    revenue = {"a": 9, "b": 7, "c": 7, "d": 7, "e": 5, "f": 5}
+    got = ranking.store_ranking(ledger(spark, *(sale("2025-05-02", r, store_code=s) for s, r in revenue.items()))).collect()
+    assert {r.store_code: r.revenue_rank for r in got} == {"a": 1, "b": 3, "c": 3, "d": 3, "e": 5, "f": 5}
+    assert {r.store_code: r.performance for r in got} == dict.fromkeys("abcd", "Top Tier") | dict.fromkeys("ef", "Needs Attention")
+
+
+def test_cohorts_count_calendar_months(spark):
+    rows = ledger(
+        spark,
+        sale("2024-12-15", 10, store_code="a"), sale("2025-02-01", 3, store_code=" A "),
+        sale("2024-12-31", 5, store_code="b"), sale("2025-01-01", 2, store_code="b"), sale(None, 99, store_code="b"),
+    )
+    got = cohorts.cohort_revenue_matrix(rows).orderBy("months_since_onboard").collect()
+    assert [tuple(r)[1:] for r in got] == [("Dec 2024", 0, 2, 2, 15), ("Dec 2024", 1, 1, 1, 2), ("Dec 2024", 2, 1, 1, 3)]
+
+
+def test_days_of_stock_at_the_last_weeks_pace(spark):
+    rows = ledger(spark, *(sale(day, qty=n, style_code="x1") for day, n in [("2025-05-10", 3), ("2025-05-03", 4), ("2025-04-01", 6)]))
+    stock = spark.createDataFrame([("X1 ", 20)], "style_code string, opening_stock int")
+    (r,) = inventory.stock_days_remaining(rows, stock).collect()
+    assert tuple(r)[1:] == (20, 13, 1.0, 7.0)
+
+
+def test_brand_scores_span_the_scale(spark):
+    rows = ledger(spark, *(sale(day, r, qty=r, brand=b) for b, day, r in [("A", "2025-05-06", 10), ("A", "2025-05-13", 30), ("B", "2025-05-06", 10), ("B", "2025-05-13", 5)]))
+    got = brands.brand_scoring(rows).orderBy("rank").collect()
+    assert [(r.rank, r.brand, r.total_revenue, r.wow_growth_pct, r.composite_score) for r in got] == [(1, "A", 40, 200.0, 100.0), (2, "B", 15, -50.0, 0.0)]
+
+
+def test_dashboard_title(spark):
+    rows = ledger(spark, sale("2025-04-03"), sale("2025-05-02"), sale("2026-06-09"), sale(None))
+    assert [tuple(r) for r in periods.dashboard_period_title(rows, start="2025-04-01", end="2026-03-31").collect()] == [("Sales Dashboard  |  09 Jun 2026", "Showing: 03 Apr – 02 May 2025")]
+    assert periods.dashboard_period_title(rows, end="2020-01-01").first().period is None
+
+
+def test_accepted_sales_as_ledger_rows(spark):
+    at = dt.datetime(2025, 4, 1, 0, 30, tzinfo=dt.timezone.utc)
+
+    def submission(seq, **fields):
+        fields = {"retailer_name": "urban LOOM", "store_code": "S-1", "brand": "kavra", "style_code": "ab1", "mrp": "60000", "qty": "2", "discount": "100"} | fields
+        return (seq, at, *(fields.get(c) for c in SUBMISSION_SCHEMA.names[2:]))
+
+    rows = [submission(1), submission(2), submission(3, store_code="S-2", mrp="50", discount="500"), submission(4, store_code=None)]
+    subs = spark.createDataFrame(rows, SUBMISSION_SCHEMA)
+    first, zero = ingest.accepted_ledger_rows(subs).orderBy("seq").collect()
+    assert (first.seq, first.retailer_name, first.brand, first.style_code, first.stock_no) == (1, "Urban Loom", "KAVRA", "AB1", "STK-ab1")
+    assert (first.week, first.fy, first.bill_no) == (14, "2025-26", "B-1743467400000")
+    assert (first.mrp, first.qty, first.mrp_value, first.discount, first.bill_val) == (60000, 2, 120000, 100, 119900)
+    assert (zero.seq, zero.mrp_value, zero.bill_val) == (3, 100, 0)
+    assert [tuple(r) for r in ingest.ingest_price_alerts(subs).collect()] == [(1, "S-1", "ab1", 60000.0, 120000.0)]
+    summary = {r.status: (r.submissions, r.price_alerts, r.zero_bills) for r in ingest.ingest_outcome_summary(subs).collect()}
+    assert summary["success"] == (2, 1, 1) and summary["duplicate"] == (1, 0, 0) and sum(n for n, _, _ in summary.values()) == 4
