@@ -103,6 +103,15 @@ def test_unbroken_chain_is_folded_in_slices(spark):
     assert got == fold_by_hand(rows + steady)
 
 
+def test_slices_are_rows_and_not_groups_of_their_own(spark):
+    """A started group costs more than a short slice's few rows."""
+    rows = [(i, 60_000 * i, "BLR-0001", 999.0, 1, False) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq long, t_ms long, dup_store string, dup_mrp double, dup_qty long, pre_dup boolean")
+    found = ingest.suppress_duplicates(df)
+    assert "FlatMapGroups" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.seq for r in found.filter("not is_duplicate").orderBy("seq").collect()] == list(range(0, 200, 3))
+
+
 def test_stored_matches_read_only_the_time_range(spark, tmp_path):
     t0 = dt.datetime(2025, 6, 1, 10, 0, 0)
     spark.createDataFrame([("A", 9.0, 1, t0)], "store_code string, mrp double, qty int, ts timestamp").write.parquet(f"{tmp_path}/ledger")
