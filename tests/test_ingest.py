@@ -123,6 +123,16 @@ def test_stored_matches_read_only_the_time_range(spark, tmp_path):
     assert ingest.stored_matches(valid.limit(0), spark.read.parquet(f"{tmp_path}/ledger")).count() == 0
 
 
+def test_stored_matches_send_no_table_to_every_task(spark, tmp_path):
+    t0 = dt.datetime(2025, 6, 1, 10, 0, 0)
+    fields = "received_at timestamp, store_code string, mrp double, qty long"
+    spark.createDataFrame([(i, t0, "A", 9.0, 1) for i in range(50)], f"seq long, {fields}").write.parquet(f"{tmp_path}/valid")
+    ledger = spark.createDataFrame([("A", 9.0, 1, t0)], "store_code string, mrp double, qty int, ts timestamp")
+    found = ingest.stored_matches(spark.read.parquet(f"{tmp_path}/valid"), ledger)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 50
+
+
 def _subs(spark, rows):
     return spark.createDataFrame(rows, SUBMISSION_SCHEMA)
 
