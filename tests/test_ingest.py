@@ -133,6 +133,15 @@ def test_stored_matches_send_no_table_to_every_task(spark, tmp_path):
     assert found.count() == 50
 
 
+def test_fold_does_not_match_stored_sales_again(spark, tmp_path):
+    t0 = dt.datetime(2025, 6, 1, 10, 0, 0)
+    spark.createDataFrame([("A", 9.0, 1, t0)], "store_code string, mrp double, qty int, ts timestamp").write.parquet(f"{tmp_path}/stored")
+    staged = spark.createDataFrame([(1, t0, "A", 9.0, 1, "valid")], "seq long, received_at timestamp, store_code string, mrp double, qty long, stage string")
+    found = ingest.with_stored_matches(staged, spark.read.parquet(f"{tmp_path}/stored"))
+    assert not [name for name in found.inputFiles() if "/stored/" in name]
+    assert [r.pre_dup for r in found.collect()] == [True]
+
+
 def _subs(spark, rows):
     return spark.createDataFrame(rows, SUBMISSION_SCHEMA)
 
