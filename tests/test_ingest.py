@@ -142,6 +142,16 @@ def test_fold_does_not_match_stored_sales_again(spark, tmp_path):
     assert [r.pre_dup for r in found.collect()] == [True]
 
 
+def test_repeats_are_found_without_parsing_submissions_again(spark, tmp_path):
+    t0 = dt.datetime(2025, 6, 1, 10, 0, 0)
+    fields = {"retailer_name": "Shop", "store_code": "A", "brand": "b", "style_code": "x", "mrp": "9", "qty": "1"}
+    rows = [(i, t0, *(fields.get(c) for c in SUBMISSION_SCHEMA.names[2:])) for i in (1, 2)]
+    _subs(spark, rows).write.parquet(f"{tmp_path}/typed")
+    found = ingest.dedup_submissions(spark.read.parquet(f"{tmp_path}/typed"))
+    assert not [name for name in found.inputFiles() if "/typed/" in name]
+    assert {r.seq: r.is_duplicate for r in found.collect()} == {1: False, 2: True}
+
+
 def _subs(spark, rows):
     return spark.createDataFrame(rows, SUBMISSION_SCHEMA)
 
