@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import fiscal_year, indian_amount_label, leading_decimal, leading_integer
 from tallybook.functions import title_case_letters, title_case_tokens, trim_ws
+from tallybook.functions.text import trim_padded
 from tallybook.operators import ingest
 from tallybook.sources.tables import SUBMISSION_SCHEMA
 
@@ -35,6 +36,14 @@ def test_text_cleaning(spark):
     assert [r.b for r in got] == ["Urban Loom", "O'Brien'S (New) 7Eleven", None, "Éclat  Mode"]
 
 
+def test_submitted_fields_are_rewritten_only_when_padded(spark):
+    raw = ["  a\t", "b", None, "\u2003c d\u00a0", "", " \n"]
+    df = spark.createDataFrame([(r,) for r in raw], "v string")
+    assert [r.t for r in df.select(trim_padded("v").alias("t")).collect()] == ["a", "b", None, "c d", "", ""]
+    plan = ingest.coerce_fields(_subs(spark, []))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE") == plan.count("regexp_replace") == len(ingest.TEXT_FIELDS)
+
+
 def test_amount_label_and_fiscal_year(spark):
     df = spark.createDataFrame(
         [(123456.5, dt.date(2025, 3, 31)), (1000.0, dt.date(2025, 4, 1)), (-9876543.25, dt.date(2026, 1, 5))],
