@@ -6,6 +6,7 @@ from tallybook.functions.text import (
     indian_amount_label,
     title_case_letters,
     title_case_tokens,
+    trim_padded,
     trim_ws,
 )
 from tallybook.functions.numbers import (
@@ -39,6 +40,7 @@ __all__ = [
     "strict_number",
     "title_case_letters",
     "title_case_tokens",
+    "trim_padded",
     "trim_ws",
     "utc_date",
     "week_start",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 
 import pytest
@@ -11,7 +12,7 @@ from conftest import rows_of
 from tallybook.operators import cleanup, daily_totals, ingest, measures, recording
 from tallybook.plans import jobs
 from tallybook.sources.ledger_store import LedgerStore
-from tallybook.sources.tables import LEDGER_COLUMNS, SUBMISSION_SCHEMA, read_table
+from tallybook.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA, SUBMISSION_SCHEMA, read_table
 
 
 def submission(seq, at, store="S-1", mrp="100", retailer="Shop", **others):
@@ -133,3 +134,32 @@ def test_store_days_groups_spellings_and_missing_keys(spark):
     ledger = spark.createDataFrame(rows, "sale_at timestamp, store_code string, bill_val int, qty int")
     day = dt.date(2025, 5, 2)
     assert set(map(tuple, measures.store_days(ledger).collect())) == {(day, "S-1", 5, 2, 2), (None, "S-1", 7, 1, 1), (day, None, 1, 1, 1), (None, None, 0, 0, 1)}
+
+
+def sale(spark, *rows):
+    """Ledger rows of which only bill number, retailer and store are given."""
+    given = [{"bill_no": bill_no, "retailer_name": retailer, "store_code": store} for bill_no, retailer, store in rows]
+    return spark.createDataFrame([tuple(r.get(c) for c in LEDGER_COLUMNS) for r in given], LEDGER_SCHEMA)
+
+
+@pytest.mark.parametrize("most_sent", [0, 1000])
+def test_closed_ledger_holds_repeats_once(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(cleanup, "MOST_SENT_KEYS", most_sent)
+    # B-1 is repeated once its retailer is cleaned; B-2 has two stores; sales without a bill number all stay.
+    rows = sale(spark, ("B-1", "shop one", "S"), ("B-1", "SHOP ONE", "S"), ("B-2", "x", "S"), ("B-2", "x", "T"), (None, "x", "S"), (None, "x", "S"), ("B-3", "x", "S"))
+    closed = cleanup.closed_ledger(rows.withColumn("seq", F.lit(1).cast("long"))).select("bill_no", "retailer_name", "store_code", "seq")
+    expected = [("B-1", "Shop One", "S", 1), ("B-2", "X", "S", 1), ("B-2", "X", "T", 1), ("B-3", "X", "S", 1), (None, "X", "S", 1), (None, "X", "S", 1)]
+    assert collections.Counter(map(tuple, closed.collect())) == collections.Counter(expected)
+    assert {(r.bill_no, r.store_code): r.copies for r in cleanup.counted_sales(cleanup.clean_ledger(rows)).filter("bill_no is not null").collect()} == {
+        ("B-1", "S"): 2, ("B-2", "S"): 1, ("B-2", "T"): 1, ("B-3", "S"): 1,
+    }
+
+
+def test_unrepeated_sales_are_not_moved(spark, tmp_path):
+    rows = sale(spark, ("B-1", "x", "S"), ("B-1", "x", "S"), *((f"B-{n}", "x", "S") for n in range(2, 50)))
+    grouped = cleanup.closed_ledger(rows.withColumn("seq", F.lit(None).cast("long")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in grouped and "LeftAnti" in grouped
+    # Nothing was taken back since the rewrite, so reading the ledger needs no join.
+    store = LedgerStore(spark, str(tmp_path))
+    store.rewrite(rows)
+    assert "Exchange" not in store.ledger()._jdf.queryExecution().executedPlan().toString()
