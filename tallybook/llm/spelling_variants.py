Find near spellings without gathering all rotations of a task

Symptom: op13_spelling_variants spilled 84 MB over 0.51 GB of documents, all in the stage that rotates words.
Evidence: That stage had 6 tasks for 13.9M rotations. Each collected its rotations into lists and sorted them before the shuffle, although hardly any two of a task belong together.
Fix: Words are numbered from the commonest on, so the smallest number is the best near word. Rotations go to their group as plain rows, window functions compare them there, and words are dealt out to tasks by their letters.
Effect: at 0.6 GB of input CPU 652 -> 518 s, shuffle 1.20 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 108 -> 237 MB; at 6 GB of input CPU 2988 -> 2422 s, shuffle 6.20 -> 4.49 GB, spill 2.20 -> 0.00 GB, read 6.36 -> 6.40 GB, longest task 55 -> 45 s, peak JVM execution memory of a task 169 -> 273 MB; with hot keys, at 0.6 GB of input CPU 351 -> 270 s, shuffle 0.45 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 89 -> 118 MB.

@@ -18,7 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybook.llm.text import texts_of
@@ -39,6 +39,8 @@ DOMINANCE = 2
 #: Beginnings longer than this are compared by two 64-bit fingerprints.
 PLAIN_LENGTH = 64
 HELD_STEMS = 200_000
+#: Letters of the words that one task rotates. Each gives two stems.
+ROTATED_LETTERS = 400_000
 HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -82,8 +84,10 @@ def word_counts(docs: DataFrame, error_rate: int | None = None) -> DataFrame:
 
 
 def in_order(words: DataFrame) -> DataFrame:
-    """The words with ``place``, a number that grows in code-point order."""
-    return materialize(words.repartitionByRange("word").sortWithinPartitions("word").withColumn("place", F.monotonically_increasing_id()), "words_in_order")
+    """The words with ``place``, a number that grows from the commonest word on,
+    in code-point order among equally common ones."""
+    order = [F.desc("n"), F.asc("word")]
+    return materialize(words.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()), "words_in_order")
 
 
 def fingerprints(marked: str) -> list[str]:
@@ -103,22 +107,24 @@ def fingerprints(marked: str) -> list[str]:
 
 
 def rotations(words: DataFrame) -> DataFrame:
-    """place, n and, for each rotation of the marked word, its ``stem``: once
+    """place and, for each rotation of the marked word, its ``stem``: once
     whole, and once without its last character. ``is_first`` tells whether that
     character is the first of its run: of a run, any character's removal gives
-    the same word."""
+    the same word.
+
+    The stems take far more room than the words, so the words are dealt out to as
+    many tasks as their letters need."""
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["place", "n", "stem", "is_whole", "is_first"]
+        names = ["place", "stem", "is_whole", "is_first"]
 
         def hand_on() -> pa.RecordBatch:
-            size = np.array(sizes, np.int64)
-            repeated = [pa.array(np.repeat(np.array(x, np.int64), size)) for x in (places, counts)]
-            return pa.RecordBatch.from_arrays([*repeated, pa.array(stems, pa.string()), pa.array(whole, pa.bool_()), pa.array(first, pa.bool_())], names=names)
+            repeated = np.repeat(np.array(places, np.int64), np.array(sizes, np.int64))
+            return pa.RecordBatch.from_arrays([pa.array(repeated), pa.array(stems, pa.string()), pa.array(whole, pa.bool_()), pa.array(first, pa.bool_())], names=names)
 
         for batch in batches:
-            places, counts, sizes, stems, whole, first = [], [], [], [], [], []
-            for word, place, n in zip(*(batch.column(c).to_pylist() for c in ("word", "place", "n")), strict=True):
+            places, sizes, stems, whole, first = [], [], [], [], []
+            for word, place in zip(*(batch.column(c).to_pylist() for c in ("word", "place")), strict=True):
                 marked, size = word + END, len(word) + 1
                 twice = marked + marked
                 stems += (
@@ -129,49 +135,50 @@ def rotations(words: DataFrame) -> DataFrame:
                 whole += [True] * size + [False] * (size - 1)
                 first += [True] * size + [i == 0 or word[i - 1] != word[i] for i in range(size - 1)]
                 places.append(place)
-                counts.append(n)
                 sizes.append(2 * size - 1)
                 if len(stems) > HELD_STEMS:
                     yield hand_on()
-                    places, counts, sizes, stems, whole, first = [], [], [], [], [], []
+                    places, sizes, stems, whole, first = [], [], [], [], []
             yield hand_on()
 
-    return words.select("word", "place", "n").mapInArrow(rotate, "place long, n long, stem string, is_whole boolean, is_first boolean")
+    letters = words.agg(F.sum(F.char_length("word"))).first()[0] or 0
+    # Out of a single task, Spark would group all stems in that task too.
+    tasks = max(2, letters // ROTATED_LETTERS + 1)
+    return words.select("word", "place").repartition(tasks, "place").mapInArrow(rotate, "place long, stem string, is_whole boolean, is_first boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """place, n_near (words that differ from it in one inserted, deleted or
-    replaced character) and ``best``, the commonest of them as a struct of its
-    negative count and its place; words without any are left out.
+    replaced character) and ``best``, the place of the commonest of them; words
+    without any are left out.
 
-    ``words`` has distinct ``word`` with ``n`` and ``place``. A stem is held by
-    one whole word at most and by one longer word for each character, so its
-    group is no larger than the alphabet.
+    ``words`` has distinct ``word`` with ``place``, which orders them from the
+    commonest on. A stem is held by one whole word at most and by one longer word
+    for each character, so its group is no larger than the alphabet.
     """
-    key = F.struct((-F.col("n")).alias("minus_n"), "place")
-    longer = F.when(~F.col("is_whole"), key)
-    groups = rotations(words).groupBy("stem").agg(
-        F.collect_list(F.struct("place", "n", "is_whole", "is_first")).alias("members"),
-        F.slice(F.sort_array(F.collect_list(longer)), 1, 2).alias("longer"),
-        F.count(longer).alias("n_longer"),
-        F.min(F.when(F.col("is_first"), longer)).alias("shortened"),
-        F.count(F.when(F.col("is_first"), longer)).alias("n_shortened"),
-        F.min(F.when(F.col("is_whole"), key)).alias("whole"),
+    group = Window.partitionBy("stem").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    longer = F.when(~F.col("is_whole"), F.col("place"))
+    shortened = F.when(F.col("is_first"), longer)
+    members = rotations(words).select(
+        "place",
+        "is_whole",
+        F.count(longer).over(group).alias("n_longer"),
+        F.min(longer).over(group).alias("longer"),
+        F.nth_value(longer, 2, ignoreNulls=True).over(group).alias("next_longer"),
+        F.count(shortened).over(group).alias("n_shortened"),
+        F.min(shortened).over(group).alias("shortened"),
+        F.when(F.col("is_first"), F.min(F.when(F.col("is_whole"), F.col("place"))).over(group)).alias("whole"),
     )
-    member = F.col("member")
-    replaced = F.when(F.get("longer", F.lit(0)).place == member.place, F.get("longer", F.lit(1))).otherwise(F.get("longer", F.lit(0)))
-    whole = F.when(member.is_first, F.col("whole"))
+    replaced = F.when(F.col("longer") == F.col("place"), F.col("next_longer")).otherwise(F.col("longer"))
     return (
-        groups.filter(F.size("members") > 1)
-        .withColumn("member", F.explode("members"))
-        .select(
-            member.place.alias("place"),
-            F.when(member.is_whole, F.col("n_shortened")).otherwise(F.col("n_longer") - 1 + whole.isNotNull().cast("long")).alias("near"),
-            F.when(member.is_whole, F.col("shortened")).otherwise(F.least(replaced, whole)).alias("best"),
+        members.select(
+            "place",
+            F.when(F.col("is_whole"), F.col("n_shortened")).otherwise(F.col("n_longer") - 1 + F.col("whole").isNotNull().cast("long")).alias("near"),
+            F.when(F.col("is_whole"), F.col("shortened")).otherwise(F.least(replaced, "whole")).alias("best"),
         )
+        .filter("near > 0")
         .groupBy("place")
         .agg(F.sum("near").alias("n_near"), F.min("best").alias("best"))
-        .filter("n_near > 0")
     )
 
 
@@ -197,16 +204,21 @@ def spelling_variants(counts: DataFrame, min_length: int = MIN_LENGTH, min_count
     word reached by following forms, the word itself without a form.
     """
     words = in_order(counts.filter((F.char_length("word") >= min_length) & (F.col("n") >= min_count)).select("word", "n"))
+    best = words.select(F.col("place").alias("best"), F.col("word").alias("best_word"), F.col("n").alias("best_n"))
+    is_form = F.col("best_n") >= F.col("n") * dominance
     near = materialize(
-        words.join(near_words(words), "place").select(
-            "place", "n_near", F.when(-F.col("best.minus_n") >= F.col("n") * dominance, F.col("best.place")).alias("form")
+        words.join(near_words(words), "place").join(best, "best").select(
+            "place",
+            "n_near",
+            F.when(is_form, F.col("best")).alias("form"),
+            F.when(is_form, F.col("best_word")).alias("form_word"),
+            F.when(is_form, F.col("best_n")).alias("form_n"),
         ),
         "near_words",
     )
     roots = last_forms(near.filter("form is not null").select("place", "form"))
-    named = words.select(F.col("place").alias("form"), F.col("word").alias("form_word"), F.col("n").alias("form_n"))
     ends = words.select(F.col("place").alias("root"), F.col("word").alias("root_word"))
-    found = near.join(named, "form", "left").join(roots.join(ends, "root"), "place", "left")
+    found = near.join(roots.join(ends, "root"), "place", "left")
     return words.join(found, "place", "left").select(
         "word", F.col("form_word").alias("form"), F.coalesce("root_word", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form_n"
     )

@@ -67,3 +67,25 @@ def test_variants_match_a_plain_version(spark, docs, rate):
 def test_no_words(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert spelling_variants.spelling_variants(spelling_variants.word_counts(none)).collect() == []
+
+
+def test_counts_without_a_word_or_number_are_left_out(spark):
+    counts = spark.createDataFrame([("store", 9), (None, 9), ("stone", None)], "word string, n long")
+    assert [*map(tuple, spelling_variants.spelling_variants(counts).collect())] == [("store", None, "store", 9, 0, None)]
+
+
+def test_stems_are_handed_on_without_being_gathered(spark):
+    """A task that rotates words would otherwise hold all their stems to sort them."""
+    words = spark.createDataFrame([("store", 0, 9), ("stone", 1, 6)], "word string, place long, n long")
+    plan = spelling_variants.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    below = plan.partition("hashpartitioning(stem")[2].partition("MapInArrow")
+    assert below[1]
+    assert "Aggregate" not in below[0] and "Sort" not in below[0]
+
+
+def test_more_words_are_rotated_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spelling_variants, "ROTATED_LETTERS", 20)
+    words = spark.createDataFrame([(f"store{chr(97 + i)}", i) for i in range(20)], "word string, place long").coalesce(1)
+    rotated = spelling_variants.rotations(words)
+    assert rotated.rdd.getNumPartitions() == 7
+    assert rotated.count() == 20 * 13
